@@ -17,7 +17,10 @@ from pricebands.schemas import MONEY
 
 EVENT_COLUMNS = ["id", "type", "action", "product_id", "price", "old_price",
                  "country_code", "currency_code"]
-NO_PRICE = F.lit(None).cast(MONEY)
+
+
+def _no_price() -> Column:
+    return F.lit(None).cast(MONEY)
 
 
 def _event(id_: Column, type_: Column, action, product: Column, price: Column,
@@ -39,7 +42,7 @@ def _with_stored_certification(rows: DataFrame, shops: DataFrame) -> DataFrame:
 def offer_insert_events(judged: DataFrame) -> DataFrame:
     """One ALL_OFFERS upsert, without a price, per inserted offer."""
     return judged.where(F.col("offer_verdict") == "inserted").select(*_event(
-        F.col("id"), F.lit(ALL_OFFERS), "upsert", F.col("product_id"), NO_PRICE, NO_PRICE,
+        F.col("id"), F.lit(ALL_OFFERS), "upsert", F.col("product_id"), _no_price(), _no_price(),
         F.col("country_code"), F.col("currency_code")))
 
 
@@ -60,7 +63,7 @@ def offer_update_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
                                   F.col("currency_code")))
     deletes = rows.where(F.col("b.product_id") != F.col("product_id")).select(*_event(
         F.col("id"), F.col("_type"), "delete", F.col("b.product_id"), F.col("b.price"),
-        NO_PRICE, F.col("country_code"), F.col("currency_code")))
+        _no_price(), F.col("country_code"), F.col("currency_code")))
     return upserts.unionByName(deletes)
 
 
@@ -69,7 +72,7 @@ def offer_delete_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
     rows = _with_stored_certification(judged.where(F.col("offer_verdict") == "deleted"), shops)
     types = price_types_column(F.col("b.in_stock"), F.col("b.buyable"), F.col("_b_certified"))
     return rows.select(*_event(F.col("id"), F.explode(types), "delete", F.col("b.product_id"),
-                               F.col("b.price"), NO_PRICE, F.col("b.country_code"),
+                               F.col("b.price"), _no_price(), F.col("b.country_code"),
                                F.col("b.currency_code")))
 
 
@@ -92,10 +95,10 @@ def availability_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
                                            F.lit(IN_STOCK_CERTIFIED))))
     rows = flips.select("*", F.explode(types).alias("_type"))
     up = rows.where("_up").select(*_event(F.col("id"), F.col("_type"), "upsert",
-                                          F.col("product_id"), F.col("price"), NO_PRICE,
+                                          F.col("product_id"), F.col("price"), _no_price(),
                                           F.col("country_code"), F.col("currency_code")))
     down = rows.where(~F.col("_up")).select(*_event(F.col("id"), F.col("_type"), "delete",
-                                                    F.col("product_id"), F.col("price"), NO_PRICE,
+                                                    F.col("product_id"), F.col("price"), _no_price(),
                                                     F.col("country_code"), F.col("currency_code")))
     return up.unionByName(down)
 
@@ -108,7 +111,7 @@ def buyable_events(judged: DataFrame) -> DataFrame:
     flips = changed.where(before != after)
     action = F.when(after, F.lit("upsert")).otherwise(F.lit("delete"))
     return flips.select(*_event(F.col("id"), F.lit(MARKETPLACE), action, F.col("product_id"),
-                                F.col("price"), NO_PRICE, F.col("country_code"),
+                                F.col("price"), _no_price(), F.col("country_code"),
                                 F.col("currency_code")))
 
 
@@ -129,5 +132,5 @@ def shop_certification_events(shops_judged: DataFrame, offers: DataFrame) -> Dat
     rows = offers.where(F.col("in_stock")).join(flipped, "shop_id")
     action = F.when(F.col("_up"), F.lit("upsert")).otherwise(F.lit("delete"))
     return rows.select("shop_id", *_event(F.col("id"), F.lit(IN_STOCK_CERTIFIED), action,
-                                          F.col("product_id"), F.col("price"), NO_PRICE,
+                                          F.col("product_id"), F.col("price"), _no_price(),
                                           F.col("country_code"), F.col("currency_code")))
