@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricebands.schemas import TABLES
 
@@ -105,41 +106,45 @@ class Workspace:
 
 
 class PriceHistory:
-    """The daily price history: a stored base plus days written in this run.
+    """The daily price history: a stored base plus days written since.
 
     The stored history is read-only input. A job that changes a day writes
-    that day as its own Parquet partition folder under the workspace and
-    reads it in place of the stored day; a dropped day is hidden from reads
-    (and its folder removed when this run wrote it). Only changed days are
-    ever written, and a day is replaced by overwriting its folder explicitly,
-    so an emptied day really becomes empty.
+    the day's rows to a fresh folder and reads that folder in place of the
+    stored day; a dropped day is hidden from reads. Because a write never
+    replaces a folder another state may point to, a batch that is re-run
+    after a failure starts again from exactly the state it started from.
+    ``state()`` and ``from_state`` carry the day-to-folder map between
+    batches of a stream.
     """
 
     def __init__(self, workspace: Workspace, base: DataFrame | None = None,
-                 name: str = "product_prices"):
+                 name: str = "product_prices", overrides: dict[dt.date, str] | None = None,
+                 dropped: set[dt.date] | None = None):
         self.ws = workspace
         self.base = base
         self.name = name
         self.root = workspace.path(name)
-        self.written: set[dt.date] = set()
-        self.dropped: set[dt.date] = set()
+        self.overrides: dict[dt.date, str] = dict(overrides or {})
+        self.dropped: set[dt.date] = set(dropped or ())
 
-    def day_path(self, day: dt.date) -> str:
-        return f"{self.root}/day={day.isoformat()}"
+    # ----- reading ---------------------------------------------------------------
+
+    def _read_override(self, day: dt.date) -> DataFrame:
+        from pricebands.schemas import PRICE_COLUMNS, PRODUCT_PRICES
+        data = T.StructType([f for f in PRODUCT_PRICES.fields if f.name != "day"])
+        return (self.ws.spark.read.schema(data).parquet(self.overrides[day])
+                .withColumn("day", F.lit(day)).select(PRICE_COLUMNS))
 
     def read(self) -> DataFrame:
         from pricebands.schemas import PRICE_COLUMNS, PRODUCT_PRICES
         parts = []
-        hidden = sorted(self.written | self.dropped)
+        hidden = sorted(set(self.overrides) | self.dropped)
         if self.base is not None:
             base = self.base.select(PRICE_COLUMNS)
             if hidden:
                 base = base.where(~F.col("day").isin(*[F.lit(d) for d in hidden]))
             parts.append(base)
-        live = sorted(self.written - self.dropped)
-        if live:
-            parts.append(self.ws.spark.read.schema(PRODUCT_PRICES).option("basePath", self.root)
-                         .parquet(*[self.day_path(d) for d in live]).select(PRICE_COLUMNS))
+        parts += [self._read_override(d) for d in sorted(self.overrides)]
         if not parts:
             return self.ws.spark.createDataFrame([], PRODUCT_PRICES)
         out = parts[0]
@@ -147,40 +152,49 @@ class PriceHistory:
             out = out.unionByName(part)
         return out
 
+    def read_day(self, day: dt.date) -> DataFrame:
+        if day in self.overrides:
+            return self._read_override(day)
+        if day in self.dropped or self.base is None:
+            from pricebands.schemas import PRODUCT_PRICES
+            return self.ws.spark.createDataFrame([], PRODUCT_PRICES)
+        from pricebands.schemas import PRICE_COLUMNS
+        return self.base.where(F.col("day") == F.lit(day)).select(PRICE_COLUMNS)
+
     def days(self) -> list[dt.date]:
         """The days present (a short list: one entry per stored day)."""
-        found = set(self.written)
+        found = set(self.overrides)
         if self.base is not None:
             found |= {r[0] for r in self.base.select("day").distinct().collect()}
         return sorted(found - self.dropped)
 
-    def read_day(self, day: dt.date) -> DataFrame:
-        return self.read().where(F.col("day") == F.lit(day))
+    # ----- writing ---------------------------------------------------------------
 
     def write_day(self, day: dt.date, rows: DataFrame) -> None:
-        """Replace one day's rows with ``rows`` (columns of the history)."""
+        """Make ``rows`` (columns of the history) the rows of ``day``."""
         from pricebands.schemas import PRICE_COLUMNS
         data_cols = [c for c in PRICE_COLUMNS if c != "day"]
-        path = self.day_path(day)
-        # Write beside the partition first: ``rows`` may read the day it
-        # replaces, so it must be materialised before the old folder goes.
-        staging = f"{self.ws.root}/_staging/{self.name}/{uuid.uuid4().hex}"
-        rows.select(data_cols).sortWithinPartitions("product_id", "price_type") \
-            .write.mode("overwrite").parquet(staging)
-        self.ws._owned.add(staging)
-        fs, src = _hadoop_path(self.ws.spark, staging)
-        _, dst = _hadoop_path(self.ws.spark, path)
-        if fs.exists(dst):
-            self.ws.remove(path)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise IOError(f"could not move {staging} to {path}")
+        path = f"{self.root}/{uuid.uuid4().hex}/day={day.isoformat()}"
+        (rows.select(data_cols).sortWithinPartitions("product_id", "price_type")
+         .write.mode("overwrite").parquet(path))
         self.ws._owned.add(path)
-        self.written.add(day)
+        self.overrides[day] = path
         self.dropped.discard(day)
 
     def drop_day(self, day: dt.date) -> None:
-        if day in self.written:
-            self.ws.remove(self.day_path(day))
-            self.written.discard(day)
+        """Hide a day; its folder is removed when this run wrote it."""
+        path = self.overrides.pop(day, None)
+        if path is not None and any(path == p for p in self.ws._owned):
+            self.ws.remove(path)
         self.dropped.add(day)
+
+    def state(self) -> dict:
+        return {"overrides": {d.isoformat(): p for d, p in self.overrides.items()},
+                "dropped": sorted(d.isoformat() for d in self.dropped)}
+
+    @classmethod
+    def from_state(cls, workspace: Workspace, base: DataFrame | None, state: dict,
+                   name: str = "product_prices") -> "PriceHistory":
+        return cls(workspace, base, name,
+                   {dt.date.fromisoformat(d): p for d, p in state.get("overrides", {}).items()},
+                   {dt.date.fromisoformat(d) for d in state.get("dropped", [])})
