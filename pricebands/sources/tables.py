@@ -105,6 +105,19 @@ class Workspace:
         fs.delete(jpath, True)
 
 
+_BASE_DAYS: dict[int, tuple[DataFrame, list[dt.date]]] = {}
+
+
+def base_days(prices: DataFrame) -> list[dt.date]:
+    """Distinct days of a stored history, read once per DataFrame object."""
+    cached = _BASE_DAYS.get(id(prices))
+    if cached is None or cached[0] is not prices:
+        days = sorted(r[0] for r in prices.select("day").distinct().collect())
+        _BASE_DAYS[id(prices)] = (prices, days)
+        return days
+    return cached[1]
+
+
 class PriceHistory:
     """The daily price history: a stored base plus days written since.
 
@@ -165,7 +178,7 @@ class PriceHistory:
         """The days present (a short list: one entry per stored day)."""
         found = set(self.overrides)
         if self.base is not None:
-            found |= {r[0] for r in self.base.select("day").distinct().collect()}
+            found |= set(base_days(self.base))
         return sorted(found - self.dropped)
 
     # ----- writing ---------------------------------------------------------------
