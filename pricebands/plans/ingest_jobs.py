@@ -147,8 +147,12 @@ def detect_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The verdict of each winning message against the stored tables."""
     _, main, flags = _judged_alone(spark, base_dir, "detect_changes")
     verdicts = main.verdicts().unionByName(flags.verdicts())
+    # Verdicts name what the message asks for; the merge records what it did.
+    asked = F.create_map(F.lit("inserted"), F.lit("insert"), F.lit("updated"), F.lit("update"),
+                         F.lit("deleted"), F.lit("delete"))
+    verdict = F.coalesce(F.try_element_at(asked, F.col("verdict")), F.col("verdict"))
     return verdicts.where(~F.col("verdict").isin("invalid", "filtered")).select(
-        "entity", "id", "seq", "verdict")
+        "entity", "id", "seq", verdict.alias("verdict"))
 
 
 def merge_offers_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
