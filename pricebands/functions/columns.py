@@ -24,12 +24,15 @@ def is_uuid_text(col: Column) -> Column:
 
 
 def canonical_uuid(col: Column) -> Column:
-    """Lower-case hyphenated form of a UUID string (NULL when it is not one)."""
-    hexes = F.lower(F.regexp_replace(col, "-", ""))
-    return F.when(is_uuid_text(col), F.concat_ws(
-        "-", F.substring(hexes, 1, 8), F.substring(hexes, 9, 4),
-        F.substring(hexes, 13, 4), F.substring(hexes, 17, 4),
-        F.substring(hexes, 21, 12)))
+    """Lower-case hyphenated form of a UUID string (NULL when it is not one).
+
+    The hyphenated form only needs lower-casing; 32 bare hex digits get their
+    hyphens from one regular-expression replacement.
+    """
+    lowered = F.lower(col)
+    bare = F.regexp_replace(lowered, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    return F.when(is_uuid_text(col),
+                  F.when(F.length(col) == 36, lowered).otherwise(bare))
 
 
 def to_cents(amount_text: Column) -> Column:

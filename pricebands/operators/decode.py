@@ -1,8 +1,9 @@
 """Decoding raw change-feed messages.
 
-Each raw message is parsed once, as a VARIANT, by a single row-local
-projection that extracts its envelope (action, version, id, country), checks
-its payload and flattens it. Only those narrow typed columns travel through
+Each raw message is parsed once, as a VARIANT. One projection pulls out
+every JSON leaf the checks need and one evaluates the price list; the checks
+then extract the envelope (action, version, id, country), validate the
+payload and flatten it from those plain columns. Only those narrow typed columns travel through
 the later shuffles; the body itself is read again only for the few messages
 that are quarantined.
 
@@ -42,13 +43,28 @@ DECODED_COLUMNS = [
 ]
 
 
-def _v() -> Column:
-    return F.col("_v")
+# Every JSON leaf the checks read, by column name. They are pulled out of the
+# parsed body once, in a projection of their own, so the checks below read
+# plain columns instead of walking the body again for every test.
+LEAF_PATHS = {
+    "j_action": "$.action", "j_version": "$.version",
+    "j_id": "$.id", "j_shop_id": "$.shop.id", "j_offer_id": "$.offerId",
+    "j_legacy_country": "$.legacy.countryCode", "j_shop_country": "$.shop.legacy.countryCode",
+    "j_stock_country": "$.availability.legacy.countryCode",
+    "j_product": "$.productId", "j_shop": "$.shopId",
+    "j_verified": "$.shop.state.verified", "j_paying": "$.shop.state.paying",
+    "j_enabled": "$.shop.state.enabled", "j_certificate": "$.shop.certificate",
+    "j_certified": "$.shop.certificate.enabled",
+    "j_stock": "$.availability.stockInfo", "j_buyable": "$.buyable",
+}
+ID_LEAVES = {OFFER: "j_id", SHOP: "j_shop_id", AVAILABILITY: "j_offer_id", BUYABLE: "j_offer_id"}
+COUNTRY_LEAVES = {OFFER: "j_legacy_country", SHOP: "j_shop_country",
+                  AVAILABILITY: "j_stock_country", BUYABLE: "j_legacy_country"}
 
 
-def _get(path: str) -> Column:
-    """The variant at ``path`` (SQL NULL when the path is absent)."""
-    return F.variant_get(_v(), path, "variant")
+def _leaf(name: str) -> Column:
+    """A leaf variant (SQL NULL when its path is absent)."""
+    return F.col(name)
 
 
 def _kind(value: Column) -> Column:
@@ -75,7 +91,7 @@ def _by_entity(pick: Mapping[str, Column]) -> Column:
 
 def _version() -> tuple[Column, Column]:
     """(version as bigint or NULL, reason if unusable)."""
-    value = _get("$.version")
+    value = _leaf("j_version")
     kind = _kind(value)
     integral = kind.isin(*INTEGER_KINDS) | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
     text = _as_text(value)
@@ -88,15 +104,15 @@ def _version() -> tuple[Column, Column]:
 
 def _envelope() -> list[Column]:
     """Envelope columns: action, version, id, country_code, reason."""
-    action_value = _get("$.action")
-    action = F.try_variant_get(_v(), "$.action", "string")
+    action_value = _leaf("j_action")
+    action = F.try_variant_get(action_value, "$", "string")
     action_ok = F.coalesce(action.isin(*MESSAGE_ACTIONS), F.lit(False))
     version, version_reason = _version()
-    id_value = _by_entity({e: _get(p) for e, p in ID_PATHS.items()})
+    id_value = _by_entity({e: _leaf(c) for e, c in ID_LEAVES.items()})
     id_text = _as_text(id_value)
-    country_value = _by_entity({e: _get(p) for e, p in COUNTRY_PATHS.items()})
-    reason = (F.when(_v().isNull(), F.lit("not_json"))
-              .when(~F.col("body").rlike(r"^\s*\{"), F.lit("not_object"))
+    country_value = _by_entity({e: _leaf(c) for e, c in COUNTRY_LEAVES.items()})
+    reason = (F.when(~F.col("j_parsed"), F.lit("not_json"))
+              .when(~F.col("j_object"), F.lit("not_object"))
               .when(action_value.isNull(), F.lit("no_action"))
               .when(~action_ok, F.lit("bad_action"))
               .when(version_reason.isNotNull(), version_reason)
@@ -107,55 +123,68 @@ def _envelope() -> list[Column]:
             reason.alias("reason")]
 
 
+def _amount_text(x: Column) -> Column:
+    return F.try_variant_get(x, "$.amount", "string")
+
+
+def _is_regular(x: Column) -> Column:
+    return F.try_variant_get(x, "$.type", "string") == "regular"
+
+
+def _price_ok(x: Column) -> Column:
+    """One element of an offer's price list is an object with a known kind,
+    a numeric amount (number, or numeric text) and a known currency."""
+    def kind_of(path):
+        return F.schema_of_variant(F.variant_get(x, path, "variant"))
+
+    amount_kind = kind_of("$.amount")
+    amount_ok = (amount_kind.isin(*NUMBER_KINDS) | amount_kind.startswith("DECIMAL(")
+                 | ((amount_kind == "STRING") & _amount_text(x).rlike(AMOUNT_TEXT_PATTERN)))
+    return (F.schema_of_variant(x).startswith("OBJECT")
+            & F.coalesce(F.try_variant_get(x, "$.type", "string").isin(*OFFER_PRICE_KINDS),
+                         F.lit(False))
+            & F.coalesce(amount_ok, F.lit(False))
+            & (kind_of("$.currencyCode") == "STRING")
+            & F.coalesce(F.try_variant_get(x, "$.currencyCode", "string").isin(*CURRENCIES),
+                         F.lit(False)))
+
+
+def _price_list() -> list[Column]:
+    """Checks over an offer's price list, evaluated once per message: every
+    element is well formed, some regular price fits in cents, and the first
+    regular price."""
+    prices = F.col("j_prices")
+    return [F.forall(prices, _price_ok).alias("j_prices_ok"),
+            F.exists(prices, lambda x: _is_regular(x) & to_cents(_amount_text(x)).isNotNull())
+            .alias("j_regular_ok"),
+            F.get(F.filter(prices, _is_regular), 0).alias("j_regular")]
+
+
 def _offer_payload() -> dict[str, Column]:
-    product_value = _get("$.productId")
+    product_value = _leaf("j_product")
     product_text = _as_text(product_value)
     product_ok = product_value.isNotNull() & (
         F.is_variant_null(product_value) | (product_text == "")
         | F.coalesce(is_uuid_text(product_text), F.lit(False)))
-    shop_text = _as_text(_get("$.shopId"))
-    prices = F.try_variant_get(_v(), "$.prices", "array<variant>")
-
-    def kind_of(x, path):
-        return F.schema_of_variant(F.variant_get(x, path, "variant"))
-
-    def amount_text(x):
-        return F.try_variant_get(x, "$.amount", "string")
-
-    def element_ok(x):
-        amount_kind = kind_of(x, "$.amount")
-        amount_ok = (amount_kind.isin(*NUMBER_KINDS) | amount_kind.startswith("DECIMAL(")
-                     | ((amount_kind == "STRING") & amount_text(x).rlike(AMOUNT_TEXT_PATTERN)))
-        return (F.schema_of_variant(x).startswith("OBJECT")
-                & F.coalesce(F.try_variant_get(x, "$.type", "string").isin(*OFFER_PRICE_KINDS),
-                             F.lit(False))
-                & F.coalesce(amount_ok, F.lit(False))
-                & (kind_of(x, "$.currencyCode") == "STRING")
-                & F.coalesce(F.try_variant_get(x, "$.currencyCode", "string").isin(*CURRENCIES),
-                             F.lit(False)))
-
-    def is_regular(x):
-        return F.try_variant_get(x, "$.type", "string") == "regular"
-
-    regular_in_range = F.exists(prices, lambda x: is_regular(x) & to_cents(amount_text(x)).isNotNull())
-    valid = (prices.isNotNull() & F.coalesce(F.forall(prices, element_ok), F.lit(False))
-             & F.coalesce(regular_in_range, F.lit(False))
+    shop_text = _as_text(_leaf("j_shop"))
+    valid = (F.col("j_prices").isNotNull() & F.coalesce(F.col("j_prices_ok"), F.lit(False))
+             & F.coalesce(F.col("j_regular_ok"), F.lit(False))
              & product_ok & F.coalesce(is_uuid_text(shop_text), F.lit(False)))
-    first_regular = F.get(F.filter(prices, is_regular), 0)
+    first_regular = F.col("j_regular")
     return {
         "valid": valid,
         "kept": F.coalesce(is_uuid_text(product_text), F.lit(False)),
         "product_id": canonical_uuid(product_text),
         "shop_id": canonical_uuid(shop_text),
-        "price": to_cents(amount_text(first_regular)),
+        "price": to_cents(_amount_text(first_regular)),
         "currency_code": F.try_variant_get(first_regular, "$.currencyCode", "string"),
     }
 
 
 def _shop_payload() -> dict[str, Column]:
-    flags = {name: _get(f"$.shop.state.{name}") for name in ("verified", "paying", "enabled")}
-    certificate = _get("$.shop.certificate")
-    cert_enabled = _get("$.shop.certificate.enabled")
+    flags = {name: _leaf(f"j_{name}") for name in ("verified", "paying", "enabled")}
+    certificate = _leaf("j_certificate")
+    cert_enabled = _leaf("j_certified")
 
     def boolean_or_null(value):
         return value.isNotNull() & _kind(value).isin("BOOLEAN", "VOID")
@@ -176,13 +205,13 @@ def _shop_payload() -> dict[str, Column]:
 
 
 def _availability_payload() -> dict[str, Column]:
-    stock = _as_text(_get("$.availability.stockInfo"))
+    stock = _as_text(_leaf("j_stock"))
     return {"valid": F.coalesce(stock.isin(*STOCK_STATES), F.lit(False)),
             "kept": F.lit(True), "in_stock": stock == "IN_STOCK"}
 
 
 def _buyable_payload() -> dict[str, Column]:
-    value = _get("$.buyable")
+    value = _leaf("j_buyable")
     ok = value.isNotNull() & (_kind(value) == "BOOLEAN")
     return {"valid": F.coalesce(ok, F.lit(False)), "kept": F.lit(True),
             "buyable": F.when(ok, F.try_variant_get(value, "$", "boolean"))}
@@ -196,6 +225,20 @@ PAYLOAD_TYPES = {
 }
 
 
+def spread_splits(raw: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has cores.
+
+    Decoding is CPU work per message. A feed stored as a few large row
+    groups would otherwise decode on a few cores while the rest idle. A feed
+    that already arrives in enough splits, as any large one does, is left
+    as it is and never shuffled here.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Decode raw feed rows (entity, seq, received_at, body) in one pass.
 
@@ -206,12 +249,19 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     """
     payloads = {OFFER: _offer_payload(), SHOP: _shop_payload(),
                 AVAILABILITY: _availability_payload(), BUYABLE: _buyable_payload()}
-    parsed = raw.select("entity", "seq", "received_at", "body",
+    base = ["entity", "seq", "received_at"]
+    parsed = spread_splits(raw).select(*base, F.col("body").rlike(r"^\s*\{").alias("j_object"),
                         F.try_parse_json(F.col("body")).alias("_v"))
-    enveloped = parsed.select("entity", "seq", "received_at", "body", "_v", *_envelope())
+    leaves = parsed.select(
+        *base, "j_object", F.col("_v").isNotNull().alias("j_parsed"),
+        *[F.variant_get(F.col("_v"), path, "variant").alias(name)
+          for name, path in LEAF_PATHS.items()],
+        F.when(F.col("entity") == OFFER,
+               F.try_variant_get(F.col("_v"), "$.prices", "array<variant>")).alias("j_prices"))
+    enveloped = leaves.select("*", *_price_list()).select("*", *_envelope())
     good = F.col("reason").isNull()
     upsert = good & (F.col("action") != "delete")
-    cols = [F.col(c) for c in ("entity", "seq", "received_at")]
+    cols = [F.col(c) for c in base]
     cols += [F.when(good, F.col(c)).alias(c) for c in ("action", "version", "id", "country_code")]
     cols.append(F.col("reason"))
     for name, dtype in PAYLOAD_TYPES.items():
