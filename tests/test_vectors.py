@@ -146,3 +146,16 @@ def test_documents_nest_prices_by_type(spark):
     assert sorted(docs) == ["0", "1", "2"]
     assert [p["type"] for p in docs["2"]["prices"]] == ["ALL_OFFERS", "MARKETPLACE"]
     assert docs["2"]["prices"][0]["price_drop"] is None and docs["2"]["action"] == "update"
+
+
+def test_fold_in_rounds_equals_one_pass(spark, small_dir):
+    from pricebands.plans.context import Tables
+    from pricebands.plans.fold_jobs import _inputs
+
+    t = Tables(spark, small_dir, "fold_rounds_test")
+    _, events, stored, actual = _inputs(t)
+    for per_batch in (False, True):
+        whole = fold.fold_events(events, stored, actual, per_batch=per_batch)
+        rounds = fold.fold_events(events, stored, actual, per_batch=per_batch, chunk=3)
+        assert whole.count() > 0
+        assert whole.exceptAll(rounds).count() == 0 and rounds.exceptAll(whole).count() == 0
