@@ -71,7 +71,7 @@ def chunks(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataF
             .mapInArrow(found, "doc_id bigint, start int, end int, digest bigint"))
 
 
-def repeated_passages(docs: DataFrame, scratch: Scratch, min_bytes: int = 64,
+def repeated_passages(docs: DataFrame, scratch: Scratch, min_bytes: int = 48,
                       text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, shared, redundant) of every document with repeated passages.
 
