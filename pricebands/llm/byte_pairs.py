@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pricebands.llm.pieces import distinct_pieces, flattened, gather
+from pricebands.llm.pieces import distinct_pieces, flattened, gather, slices
 
 # How texts are cut before merging; no merge crosses these matches.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Most encoded words that one Python process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,43 +40,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions waiting by rank; the least rank leaves first."""
+    """A bucket of positions per rank, and a bitmap of the ranks in use.
+
+    A bit of `low` stands for a rank, one of `middle` for 64 ranks with a bit
+    set, and one of the top word for 64 of those.
+    """
 
     def __init__(self, size: int):
         self.buckets: dict[int, list[int]] = {}
         self.low = [0] * (size // 64 + 1)
         self.middle = [0] * (size // 4096 + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self.buckets[rank] = [position]
-        self.low[rank >> 6] |= 1 << (rank & 63)
-        self.middle[rank >> 12] |= 1 << ((rank >> 6) & 63)
-        self.top |= 1 << (rank >> 12)
-
-    def least(self) -> int:
-        """The least rank in use, or -1."""
-        top = self.top
-        if not top:
-            return -1
-        block = (top & -top).bit_length() - 1
-        bits = self.middle[block]
-        block = (block << 6) + (bits & -bits).bit_length() - 1
-        bits = self.low[block]
-        return (block << 6) + (bits & -bits).bit_length() - 1
-
-    def take(self, rank: int) -> list[int]:
-        """Empty the rank's bucket and clear its bits."""
-        self.low[rank >> 6] &= ~(1 << (rank & 63))
-        if not self.low[rank >> 6]:
-            self.middle[rank >> 12] &= ~(1 << ((rank >> 6) & 63))
-            if not self.middle[rank >> 12]:
-                self.top &= ~(1 << (rank >> 12))
-        return self.buckets.pop(rank)
 
 
 def merge(word: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
@@ -86,34 +60,45 @@ def merge(word: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
     after = list(range(1, size + 1))  # where the next part begins
     before = list(range(-1, size - 1))
     waiting = [-1] * size  # rank of the pair that begins here
-    rank_of = ranks.get
-
-    def enqueue(start: int, end: int) -> int:
-        waiting[start] = rank = rank_of(word[start:end], -1)
-        if rank >= 0:
-            queue.push(rank, start)
-        return rank
-
-    for at in range(size - 1):
-        enqueue(at, at + 2)
-    while (rank := queue.least()) >= 0:
-        positions = sorted(queue.take(rank))
-        for number, at in enumerate(positions):
-            if waiting[at] != rank:
-                continue  # one of its parts has been merged since
-            gone = after[at]
-            end = after[at] = after[gone]
-            waiting[at] = waiting[gone] = -1
-            sooner = False
-            if end < size:
-                before[end] = at
-                sooner = 0 <= enqueue(at, after[end]) < rank
-            if before[at] >= 0:
-                sooner |= 0 <= enqueue(before[at], end) < rank
-            if sooner:  # a lower rank goes first; the rest of this one waits again
-                for left in positions[number + 1:]:
-                    queue.push(rank, left)
-                break
+    buckets, low, middle, top = queue.buckets, queue.low, queue.middle, 0
+    pairs = zip(range(size - 1), range(2, size + 1))
+    while True:
+        for start, end in pairs:
+            waiting[start] = rank = ranks.get(word[start:end], -1)
+            if rank in buckets:
+                heappush(buckets[rank], start)
+            elif rank >= 0:
+                buckets[rank] = [start]
+                low[rank >> 6] |= 1 << (rank & 63)
+                middle[rank >> 12] |= 1 << (rank >> 6 & 63)
+                top |= 1 << (rank >> 12)
+        if not top:
+            break
+        block = (top & -top).bit_length() - 1
+        bits = middle[block]
+        block = (block << 6) + (bits & -bits).bit_length() - 1
+        bits = low[block]
+        rank = (block << 6) + (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        at = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            low[block] = bits = bits & bits - 1
+            if not bits:
+                middle[block >> 6] = bits = middle[block >> 6] & middle[block >> 6] - 1
+                if not bits:
+                    top &= top - 1
+        pairs = []
+        if waiting[at] != rank:
+            continue  # one of its parts has been merged since
+        gone = after[at]
+        after[at] = end = after[gone]
+        waiting[at] = waiting[gone] = -1
+        if end < size:
+            before[end] = at
+            pairs.append((at, after[end]))
+        if at:
+            pairs.append((before[at], end))
     ids, at = [], 0
     while at < size:
         ids.append(ranks[word[at:after[at]]])
@@ -122,7 +107,10 @@ def merge(word: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
 
 
 class Encoder:
-    """Encodes batches of texts and remembers the words it has met."""
+    """Encodes batches of texts and remembers the words it has met.
+
+    A Python process keeps the encoder it was sent, with its words, for later tasks.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -144,10 +132,14 @@ class Encoder:
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        codes, starts, pieces = distinct_pieces(texts)
-        flat, offsets = flattened([self.piece(piece) for piece in pieces], np.int32)
-        ids, begins = gather(flat, offsets, codes)
-        return pa.LargeListArray.from_arrays(begins[starts], ids).cast(pa.list_(pa.int32()))
+        """The ids of each text as a list."""
+        lists = []
+        for part in slices(texts):
+            codes, starts, pieces = distinct_pieces(part)
+            flat, offsets = flattened([self.piece(piece) for piece in pieces], np.int32)
+            ids, begins = gather(flat, offsets, codes)
+            lists.append(pa.LargeListArray.from_arrays(begins[starts], ids))
+        return pa.concat_arrays(lists).cast(pa.list_(pa.int32()))
 
 
 def encode(docs: DataFrame, ranks_file: str, text: str = "text",
@@ -156,14 +148,13 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text",
 
     The ranks are read here and sent to the executors once.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks_file)))
     schema = T.StructType([*[f for f in docs.schema.fields if f.name != ids],
                            T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
         for batch in batches:
-            found = encoder.encode(batch.column(text))
+            found = encoder.value.encode(batch.column(text))
             kept = [name for name in batch.schema.names if name != ids]
             yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in kept], found],
                                              [*kept, ids])

@@ -6,8 +6,11 @@ array operations and looked up by code, and only distinct ones reach Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x0A]] = True
@@ -17,6 +20,9 @@ SOLID = np.zeros(256, bool)
 SOLID[0x21:0x7F] = True
 SOLID[0xC3:0xF5] = True
 SOLID[[0xE1, 0xE2, 0xE3]] = False
+ALPHANUMERIC = np.array([chr(byte).isalnum() and byte < 128 for byte in range(256)])
+STOPS = np.zeros(256, bool)
+STOPS[[ord("."), ord(",")]] = True
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -28,16 +34,35 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(column: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+    """Neighbouring texts of at most so many bytes together, or one longer text.
+
+    Work on a slice takes several times its size in memory.
+    """
+    lengths = pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    start = 0
+    while True:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield column.slice(start, end - start)
+        if end >= len(column):
+            return
+        start = end
+
+
 def distinct_pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Codes of all pieces, where each text's codes begin, and the pieces.
 
-    A piece begins at a text's start and at each space or line feed before a
-    character that is not white space.
+    A piece begins at a text's start, at each space or line feed before a
+    character that is not white space, and at a full stop or comma after a
+    letter or digit.
     """
     content, starts = text_bytes(column)
     cut = np.zeros(len(content) + 1, bool)
     if len(content) > 1:
         cut[:-2] = SPACES[content[:-1]] & SOLID[content[1:]]
+        cut[1:-1] |= ALPHANUMERIC[content[:-1]] & STOPS[content[1:]]
     cut[starts] = True
     at = np.flatnonzero(cut)
     if at[-1] != len(content):

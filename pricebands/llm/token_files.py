@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricebands.llm.pieces import distinct_pieces, flattened, gather
+from pricebands.llm.pieces import distinct_pieces, flattened, gather, slices
 
 SEGMENT_TOKENS = 1 << 22
 BLOCK_BYTES = 64
 # Most encoded words that one Python process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 SEGMENT = """part int, segment int, part_start bigint, doc_ids array<bigint>, doc_ends array<bigint>,
     n_tokens bigint, planes array<binary>, ranks array<binary>"""
 
@@ -128,39 +128,42 @@ class WordEncoder:
     """Encodes batches of texts; for tokenizers that drop white space.
 
     Their words don't depend on each other, so each distinct one is encoded once.
+    A Python process keeps the encoder it was sent, with its words, for later tasks.
     """
 
-    def __init__(self, tokenizer: str, end_id: int):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+    def __init__(self, tokenizer_file: str, end_id: int):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
         self.known: dict[bytes, list[int]] = {}
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with the end id, and where each text begins."""
-        codes, starts, pieces = distinct_pieces(texts)
-        new = [piece for piece in pieces if piece not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = pieces
-        found = self.tokenizer.encode_batch_fast([piece.decode() for piece in new],
-                                                 add_special_tokens=False)
-        self.known.update(zip(new, [one.ids for one in found]))
-        flat, offsets = flattened([self.known[piece] for piece in pieces], np.uint32)
-        ids, begins = gather(flat, offsets, codes)
-        ends = begins[starts]
-        return (np.insert(ids, ends[1:], self.end_id), ends + np.arange(len(ends)))
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text with the end id."""
+        for part in slices(texts):
+            codes, starts, pieces = distinct_pieces(part)
+            new = [piece for piece in pieces if piece not in self.known]
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = pieces
+            found = self.tokenizer.encode_batch_fast([piece.decode() for piece in new],
+                                                     add_special_tokens=False)
+            self.known.update(zip(new, [one.ids for one in found]))
+            flat, offsets = flattened([self.known[piece] for piece in pieces], np.uint32)
+            ids, begins = gather(flat, offsets, codes)
+            ends = begins[starts]
+            ids = np.insert(ids, ends[1:], self.end_id)
+            starts = ends + np.arange(len(ends))
+            yield from (ids[a:b] for a, b in zip(starts, starts[1:]))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                       text: str = "text", doc_id: str = "doc_id") -> None:
     """Encode every whole text and write the segments to a new folder."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
-    bits = (max(Tokenizer.from_file(tokenizer_file).get_vocab_size() - 1, end_id)).bit_length()
+    word_encoder = WordEncoder(tokenizer_file, end_id)
+    bits = max(word_encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
+    encoder = docs.sparkSession.sparkContext.broadcast(word_encoder)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value, end_id)
         part, number, start = TaskContext.get().partitionId(), 0, 0
         names, parts, size = [], [], 0
 
@@ -176,9 +179,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 "ranks": [[ranks.tobytes() for ranks in matrix.ranks]]})
 
         for batch in batches:
-            ids, starts = encoder.encode(batch.column(1))
-            for k, name in enumerate(batch.column(0).to_pylist()):
-                one = ids[starts[k]:starts[k + 1]]
+            for name, one in zip(batch.column(0).to_pylist(), encoder.value.encode(batch.column(1))):
                 if parts and size + len(one) > SEGMENT_TOKENS:
                     yield packed()
                     names, parts, number, start, size = [], [], number + 1, start + size, 0
