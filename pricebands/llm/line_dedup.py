@@ -48,6 +48,11 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
     return hashlib.blake2b(key, digest_size=16).digest()
 
 
+def values(column: pa.Array) -> Iterator:
+    """A column's values one by one, as a list of long texts takes much memory."""
+    return (value.as_py() for value in column)
+
+
 class CuckooFilter:
     """A set of keys as 16-bit fingerprints, each in one of two buckets.
 
@@ -141,7 +146,7 @@ class LineIndex:
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, found = [], []
-                for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for name, content in zip(*map(values, batch.columns)):
                     own = {line_key(line, min_chars) for line in (content or "").encode().split(b"\n")}
                     own.discard(None)
                     found += own
@@ -219,22 +224,25 @@ class LineIndex:
         held = (probed.select(F.col(doc_id).alias("_drop_id"), F.explode("_keys").alias("key"))
                 .join(self.active, "key")
                 .where(F.col("keeper").isNotNull() & ~F.col("_drop_id").eqNullSafe(F.col("keeper"))))
-        drops = self.scratch.keep(held.groupBy("_drop_id").agg(F.collect_set("key").alias("_drops")))
+        # The texts with hits grow with the corpus and meet their keys by a shuffle.
+        drops = self.scratch.keep(held.groupBy("_drop_id").agg(
+            F.collect_set("key").alias("_drops"))).hint("merge")
         hit = probed.where(F.size("_keys") > 0).join(
             drops, F.col(doc_id).eqNullSafe(F.col("_drop_id")), "left").drop("_drop_id", "_keys")
-        missed = probed.where(F.size("_keys") == 0).drop("_keys").withColumn(
-            "_drops", F.lit(None).cast("array<binary>"))
+        missed = (probed.where(F.size("_keys") == 0).drop("_keys")
+                  .withColumn("n_lines", F.size(F.split(F.coalesce(text, F.lit("")), "\n"))
+                              .cast("bigint"))
+                  .withColumn("n_dropped", F.lit(0).cast("bigint")))
         schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()),
                                T.StructField("n_dropped", T.LongType())])
 
         def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts, n_lines, n_dropped = [], [], []
-                for content, drop in zip(batch.column(text).to_pylist(),
-                                         batch.column("_drops").to_pylist()):
-                    lines = (content or "").split("\n")
-                    kept = lines if not drop else [
-                        line for line in lines if line_key(line.encode(), min_chars) not in set(drop)]
+                for content, drop in zip(values(batch.column(text)), values(batch.column("_drops"))):
+                    lines, gone = (content or "").split("\n"), set(drop or ())
+                    kept = [line for line in lines
+                            if not gone or line_key(line.encode(), min_chars) not in gone]
                     n_lines.append(len(lines))
                     n_dropped.append(len(lines) - len(kept))
                     texts.append(content if len(kept) == len(lines) else "\n".join(kept))
@@ -243,4 +251,4 @@ class LineIndex:
                             "n_dropped": pa.array(n_dropped, pa.int64())}
                 yield pa.RecordBatch.from_pydict({f.name: columns[f.name] for f in schema.fields})
 
-        return hit.unionByName(missed).mapInArrow(rewritten, schema)
+        return hit.mapInArrow(rewritten, schema).unionByName(missed)

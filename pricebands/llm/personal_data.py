@@ -110,29 +110,35 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, threshold: float = 0.75,
         "text", F.greatest(start - NEAR_CHARS, F.lit(0)) + 1, F.least(start, F.lit(NEAR_CHARS))))),
         1, NEAR_WORDS)
     after = F.slice(plain_terms(F.substring("text", end + 1, F.lit(NEAR_CHARS))), 1, NEAR_WORDS)
-    settings = scratch.keep(seen.select(F.col("span.value").alias("entity"), before.alias("before"),
-                                        after.alias("after")))
+    settings = scratch.keep(seen.select(
+        F.xxhash64("text").alias("in_text"), F.col("span.value").alias("entity"),
+        before.alias("before"), after.alias("after")))
     entities = settings.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    beside = settings.select("entity", F.xxhash64("before").alias("left"),
+    beside = settings.select("in_text", "entity", F.xxhash64("before").alias("left"),
                              F.xxhash64("after").alias("right"),
                              F.explode(F.array_union("before", "after")).alias("term"))
-    pairs = scratch.keep(
-        beside.where(F.length("term") >= 3).groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("n_both"), F.count_distinct("left").alias("n_left"),
-             F.count_distinct("right").alias("n_right"))
-        .where(F.least("n_left", "n_right") >= min_settings).join(entities, "entity"))
+    beside = beside.where(F.length("term") >= 3)
+    pairs = (beside.groupBy("entity", "term")
+             .agg(F.count(F.lit(1)).alias("n_both"), F.count_distinct("left").alias("n_left"),
+                  F.count_distinct("right").alias("n_right"))
+             .where(F.least("n_left", "n_right") >= min_settings).join(entities, "entity"))
+    n_docs = docs.count()
+
+    def share(n_term: str) -> Column:
+        # A term may stand beside an entity more than once in a document.
+        total = F.greatest(F.lit(n_docs), F.col("n_entity") + 1)
+        shared = total * F.col("n_both") / (F.col("n_entity") * F.greatest(n_term, "n_both"))
+        return F.log(shared) / F.log(total / F.col("n_entity"))
 
+    # Texts in which a term stands beside any entity are some of those that hold
+    # it. A term that is too common among them needn't be counted elsewhere.
+    common = beside.groupBy("term").agg(F.count_distinct("in_text").alias("n_beside"))
+    pairs = scratch.keep(pairs.join(common, "term").where(share("n_beside") > threshold))
     wanted = pairs.select("term").distinct()
     spoken = docs.select(F.explode(F.array_distinct(plain_terms(body))).alias("term"))
     heard = spoken.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    n_docs = docs.count()
-    # A term may stand beside an entity more than once in a document.
-    total = F.greatest(F.lit(n_docs), F.col("n_entity") + 1)
-    information = F.log(total / F.col("n_entity"))
-    shared = F.log(total * F.col("n_both") / (
-        F.col("n_entity") * F.greatest("n_term", "n_both")))
     return scratch.keep(pairs.join(heard, "term").select(
-        "term", "entity", (shared / information).alias("share")).where(F.col("share") > threshold))
+        "term", "entity", share("n_term").alias("share")).where(F.col("share") > threshold))
 
 
 def find_personal_data(docs: DataFrame, scratch: Scratch, text: str = "text") -> DataFrame:

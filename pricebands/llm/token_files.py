@@ -31,6 +31,8 @@ SEGMENT_TOKENS = 1 << 22
 BLOCK_BYTES = 64
 # Most encoded words that one Python process remembers.
 REMEMBERED = 600_000
+# Words per call of the tokenizer, whose results take a kilobyte each.
+AT_ONCE = 10_000
 SEGMENT = """part int, segment int, part_start bigint, doc_ids array<bigint>, doc_ends array<bigint>,
     n_tokens bigint, planes array<binary>, ranks array<binary>"""
 
@@ -145,9 +147,11 @@ class WordEncoder:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
                 new = pieces
-            found = self.tokenizer.encode_batch_fast([piece.decode() for piece in new],
-                                                     add_special_tokens=False)
-            self.known.update(zip(new, [one.ids for one in found]))
+            for start in range(0, len(new), AT_ONCE):
+                some = new[start:start + AT_ONCE]
+                found = self.tokenizer.encode_batch_fast([piece.decode() for piece in some],
+                                                         add_special_tokens=False)
+                self.known.update(zip(some, [one.ids for one in found]))
             flat, offsets = flattened([self.known[piece] for piece in pieces], np.uint32)
             ids, begins = gather(flat, offsets, codes)
             ends = begins[starts]
