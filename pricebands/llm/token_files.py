@@ -135,12 +135,12 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
         self.known: dict[bytes, list[int]] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text with the end id."""
+        """The ids of each text with the end id; special tokens are ordinary text."""
+        self.tokenizer.encode_special_tokens = True  # not kept when the encoder is sent
         for part in slices(texts):
             codes, starts, pieces = distinct_pieces(part)
             new = [piece for piece in pieces if piece not in self.known]
