@@ -10,13 +10,13 @@ from pricebands.schemas import MONEY
 
 # A UUID as text: the hyphenated 8-4-4-4-12 form or 32 bare hex digits.
 UUID_PATTERN = (r"^([0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}"
-                r"-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})$")
+                r"-[0-9a-fA-F]{12}|[0-9a-fA-F]{32})\z")
 
 # A version sent as text: ASCII digits with an optional minus.
-VERSION_TEXT_PATTERN = r"^-?[0-9]+$"
+VERSION_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 # A price amount sent as text: a decimal number, optionally with an exponent.
-AMOUNT_TEXT_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+AMOUNT_TEXT_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def is_uuid_text(col: Column) -> Column:

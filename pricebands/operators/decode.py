@@ -93,7 +93,8 @@ def _version() -> tuple[Column, Column]:
     """(version as bigint or NULL, reason if unusable)."""
     value = _leaf("j_version")
     kind = _kind(value)
-    integral = kind.isin(*INTEGER_KINDS) | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
+    # A number written with a fraction, such as 3.0, is kept as a decimal.
+    integral = kind.isin(*INTEGER_KINDS)
     text = _as_text(value)
     parsed = (F.when(integral, F.try_variant_get(value, "$", "bigint"))
               .when(text.rlike(VERSION_TEXT_PATTERN), text.try_cast("bigint")))
@@ -251,9 +252,12 @@ def decode_messages(raw: DataFrame) -> DataFrame:
                 AVAILABILITY: _availability_payload(), BUYABLE: _buyable_payload()}
     base = ["entity", "seq", "received_at"]
     parsed = spread_splits(raw).select(*base, F.col("body").rlike(r"^\s*\{").alias("j_object"),
+                        # The parser stops after the first value, whatever follows it.
+                        F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1,
+                                   F.lit(False)).alias("j_single"),
                         F.try_parse_json(F.col("body")).alias("_v"))
     leaves = parsed.select(
-        *base, "j_object", F.col("_v").isNotNull().alias("j_parsed"),
+        *base, "j_object", (F.col("_v").isNotNull() & F.col("j_single")).alias("j_parsed"),
         *[F.variant_get(F.col("_v"), path, "variant").alias(name)
           for name, path in LEAF_PATHS.items()],
         F.when(F.col("entity") == OFFER,

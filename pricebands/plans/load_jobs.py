@@ -92,9 +92,13 @@ def load_base_prices(spark: SparkSession, base_dir: str, rows: DataFrame,
 
     A stored key takes the new price and ``updated_at = as_of`` and keeps its
     created_at; a new key is created at ``as_of``. Writes and returns the
-    whole base price table, one row per key.
+    whole base price table, one row per key. Two prices for one key in
+    ``rows`` fail the job; equal rows count once.
     """
     t = Tables(spark, base_dir, "base_price_load")
-    stored = t.base_prices.dropDuplicates(KEY)
-    table = merge.merge_base_prices(stored, rows.dropDuplicates(KEY), as_of)
+    rows = rows.select(*KEY, "price").distinct()
+    clash = rows.groupBy(*KEY).count().where("count > 1").limit(1).collect()
+    if clash:
+        raise DuplicateKeyError(f"key has several prices: {tuple(clash[0])[:-1]}")
+    table = merge.merge_base_prices(t.base_prices.dropDuplicates(KEY), rows, as_of)
     return t.workspace.write(table.select([f.name for f in BASE_PRICES.fields]), "base_prices")

@@ -157,8 +157,7 @@ def validation_job(spark: SparkSession, base_dir: str, day: dt.date | None = Non
                    seed: int = 7) -> DataFrame:
     """Sample one day's ranges and compare them with a recomputation.
 
-    Only the sampled products' offers are recomputed: the sample is capped
-    at ``limit`` rows, so its product list is a broadcast of bounded size.
+    Only the sampled products' offers are recomputed.
     Reports rows checked and mismatched; repairs nothing.
     """
     t = Tables(spark, base_dir, "validation_job")
@@ -167,8 +166,6 @@ def validation_job(spark: SparkSession, base_dir: str, day: dt.date | None = Non
     sample = t.workspace.write(hist.sample_rows(rows, pct, limit, seed, KEY)
                                .select(*KEY, "min_price", "max_price"), "sample")
     products = sample.select("product_id").distinct()
-    if limit is not None:
-        products = F.broadcast(products)
     offers = t.current_offers().join(products, "product_id", "left_semi")
     checked = hist.reconcile(sample, product_price_ranges(offers, t.shops))
     result = t.workspace.write(checked.select(*KEY, "min_price", "max_price", "recomputed_min",

@@ -55,22 +55,29 @@ def stored_offer(n, version=2, price="1.00", in_stock=None, av=-1):
             None, -1, T0 - dt.timedelta(days=3), T0 - dt.timedelta(days=3))
 
 
-def test_decoding_rounds_prices_and_quarantines_bad_bodies(spark):
-    # Made-up feed bodies, some deliberately broken.
-    raw = feed(spark, [("offer", offer_msg(1, 3, "123.654194949169149")),
-                       ("offer", offer_msg(2, 3, "9999999999.524")),
-                       ("offer", offer_msg(3, 3, "10000000000.524")),
-                       ("offer", '{"action": "update", "version": 3, "id": '),
-                       ("offer", "[]"),
-                       ("shop", shop_msg(4, 2, True, country="xx", action="delete")),
-                       ("availability", stock_msg(5, 4, action="delete"))])
+def test_prices_round_half_up_and_must_fit(spark):
+    # Made-up amounts around half a cent and around the largest price.
+    amounts = {"10.005": "10.01", "10.00499": "10.00", "9999999999.994": "9999999999.99",
+               "9999999999.995": None}
+    raw = feed(spark, [("offer", offer_msg(k, 3, amount)) for k, amount in enumerate(amounts)])
     out = {r["seq"]: r for r in decode_messages(raw).collect()}
-    assert out[0]["price"] == Decimal("123.65") and out[0]["valid"]
-    assert out[1]["price"] == Decimal("9999999999.52") and out[1]["valid"]
-    assert not out[2]["valid"]
-    assert out[3]["reason"] is not None and out[4]["reason"] is not None
-    assert out[5]["reason"] is None and out[5]["id"] == uid(4) and out[5]["action"] == "delete"
-    assert out[6]["reason"] is None and out[6]["id"] == uid(5) and out[6]["country_code"] is None
+    for k, price in enumerate(amounts.values()):
+        assert out[k]["valid"] == (price is not None)
+        assert price is None or out[k]["price"] == Decimal(price)
+
+
+def test_envelope_clauses(spark):
+    # Made-up messages, most of them deliberately broken.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    good = stock_msg(5, 4, action="delete")
+    cases = [(good, None), (good + " garbage", "not_json"), (good + good, "not_json"),
+             (good[:-1] + ', "note": 1, "note": 2}', None), (good[:20], "not_json"), ("", "not_json"),
+             ("[]", "not_object"), (good.replace(uid(5), uid(5) + "\\n"), "bad_id"),
+             ('{"action": "delete", "version": 3.0, "offerId": "%s"}' % uid(5), "bad_version"),
+             ('{"action": "delete", "version": 30.0, "offerId": "%s"}' % uid(5), "bad_version")]
+    raw = feed(spark, [("availability", body) for body, _ in cases])
+    out = {r["seq"]: r["reason"] for r in decode_messages(raw).collect()}
+    assert [out[k] for k in range(len(cases))] == [reason for _, reason in cases]
 
 
 def _batch(spark, rows, offers=(), shops=()):

@@ -31,18 +31,23 @@ def shop(n, certified):
     return (uid(n), "CZ", certified, True, True, True, 1, T0, T0)
 
 
-def test_ranges_per_price_type(spark):
-    # Eight offers of one product priced 1..8; 3,4,7,8 in stock; 4,5,6 buyable;
-    # 7 and 8 at a certified shop, the others at an unknown shop.
-    stock = {3, 4, 7, 8}
-    buy = {4, 5, 6}
-    rows = [offer(i, 1, 900 if i >= 7 else 800, i, i in stock, i in buy) for i in range(1, 9)]
-    offers = spark.createDataFrame(rows, OFFERS)
-    shops = spark.createDataFrame([shop(900, True)], SHOPS)
-    got = {r["price_type"]: (int(r["min_price"]), int(r["max_price"]))
-           for r in product_price_ranges(offers, shops).collect()}
-    assert got == {"ALL_OFFERS": (1, 8), "IN_STOCK": (3, 8), "MARKETPLACE": (4, 6),
-                   "IN_STOCK_CERTIFIED": (7, 8)}
+def test_each_price_type_needs_its_own_flags(spark):
+    # One product per rule; every product also has a dear offer without flags.
+    certified, plain, unknown = 900, 901, 902
+    cases = {1: (certified, None, None, set()), 2: (plain, None, True, {"MARKETPLACE"}),
+             3: (plain, True, False, {"IN_STOCK"}), 4: (unknown, True, None, {"IN_STOCK"}),
+             5: (certified, True, None, {"IN_STOCK", "IN_STOCK_CERTIFIED"}),
+             6: (certified, False, True, {"MARKETPLACE"})}
+    rows = []
+    for product, (at, in_stock, buyable, _) in cases.items():
+        rows += [offer(10 * product, product, at, "12.50", in_stock, buyable),
+                 offer(10 * product + 1, product, unknown, "99.00")]
+    got = {(r["product_id"], r["price_type"]): (str(r["min_price"]), str(r["max_price"]))
+           for r in product_price_ranges(spark.createDataFrame(rows, OFFERS), spark.createDataFrame(
+               [shop(certified, True), shop(plain, False)], SHOPS)).collect()}
+    assert got == {(uid(product), "ALL_OFFERS"): ("12.50", "99.00") for product in cases} | {
+        (uid(product), kind): ("12.50", "12.50")
+        for product, (*_, kinds) in cases.items() for kind in kinds}
 
 
 def test_ranges_take_country_of_lowest_id(spark):
@@ -69,21 +74,35 @@ def _steps(spark, rows, step):
              None if r["hi"] is None else float(r["hi"])) for r in out]
 
 
-def test_upsert_steps(spark):
-    rows = [(1, 5, 2, 1.1, None, None), (1, 5, 0.5, 2, None, None), (1, 5, 6, 2, None, None),
-            (1, 5, 0.5, 5, None, 7), (1, 5, 6, 1, 0.6, None), (1, 5, 2, 1, 0.6, None),
-            (1, 5, 2, 5, None, 6), (5, 5, 7, 5, None, None)]
-    assert _steps(spark, rows, "upsert") == [
-        (UNCHANGED, 1, 5), (UPDATED, 0.5, 5), (UPDATED, 1, 6), (UPDATED, 0.5, 7),
-        (UPDATED, 0.6, 6), (UPDATED, 0.6, 5), (UPDATED, 1, 6), (OBSOLETE, 5, 5)]
-
-
-def test_delete_steps(spark):
-    rows = [(1, 5, 1, None, 0.5, None), (1, 5, 5, None, None, 10), (1, 5, 1, None, None, None),
-            (1, 5, 5, None, None, None), (1, 5, 3, None, None, None)]
-    assert _steps(spark, rows, "delete") == [
-        (UPDATED, 0.5, 5), (UPDATED, 1, 10), (DELETED, 1, 5), (DELETED, 1, 5),
-        (UNCHANGED, 1, 5)]
+# The stored range is 20 to 80 unless a case says otherwise.
+UPSERT_RULES = {
+    "a price inside the range changes nothing": ((20, 80, 50, 60, 30, 70), (UNCHANGED, 20, 80)),
+    "without an old price a bound stays": ((20, 80, 20, None, 30, 70), (UNCHANGED, 20, 80)),
+    "a cheaper price lowers the range": ((20, 80, 12.5, None, None, None), (UPDATED, 12.5, 80)),
+    "a dearer price raises the range": ((20, 80, 95, None, None, None), (UPDATED, 20, 95)),
+    "leaving the lower bound falls back to all offers": (
+        (20, 80, 50, 20, 35, None), (UPDATED, 35, 80)),
+    "leaving the upper bound falls back to all offers": (
+        (20, 80, 50, 80, None, 70), (UPDATED, 20, 70)),
+    "leaving a bound with nothing to fall back to is obsolete": (
+        (20, 80, 50, 20, None, None), (OBSOLETE, 20, 80)),
+}
+DELETE_RULES = {
+    "a price inside the range changes nothing": ((20, 80, 50, None, 30, 70), (UNCHANGED, 20, 80)),
+    "the lower bound falls back to all offers": ((20, 80, 20, None, 35, None), (UPDATED, 35, 80)),
+    "the upper bound falls back to all offers": ((20, 80, 80, None, None, 70), (UPDATED, 20, 70)),
+    "a range of one price goes with it": ((20, 20, 20, None, None, None), (DELETED, 20, 20)),
+}
+
+
+def test_upsert_rules(spark):
+    rows, wanted = zip(*UPSERT_RULES.values())
+    assert dict(zip(UPSERT_RULES, _steps(spark, rows, "upsert"))) == dict(zip(UPSERT_RULES, wanted))
+
+
+def test_delete_rules(spark):
+    rows, wanted = zip(*DELETE_RULES.values())
+    assert dict(zip(DELETE_RULES, _steps(spark, rows, "delete"))) == dict(zip(DELETE_RULES, wanted))
 
 
 def _day_rows(spark, rows):
