@@ -60,3 +60,14 @@ def platform_of(country: Column) -> Column:
 def same(a: Column, b: Column) -> Column:
     """Null-safe equality: NULL equals only NULL."""
     return a.eqNullSafe(b)
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once.
+
+    Column expressions are trees, so a sub-expression used n times is
+    computed n times; inside a fold step that repeats at every event and
+    grows with each nesting. Binding the value to a lambda variable (a
+    one-element ``transform``) makes every later use a plain read.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -240,24 +240,27 @@ def spread_splits(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Decode raw feed rows (entity, seq, received_at, body) in one pass.
 
     Adds the envelope (action, version, id, country_code, reason) and, for
     well-formed upserts, ``valid`` (payload check), ``kept`` (names a product
     / has an active flag) and the flattened payload columns. Rows with a
     reason carry NULL in every other decoded column; deletes carry no payload.
+    ``keep_rejected`` adds ``body``, filled for malformed and invalid messages
+    only, so that no later step has to look it up in the feed.
     """
+    text = ["body"] if keep_rejected else []
     payloads = {OFFER: _offer_payload(), SHOP: _shop_payload(),
                 AVAILABILITY: _availability_payload(), BUYABLE: _buyable_payload()}
     base = ["entity", "seq", "received_at"]
-    parsed = spread_splits(raw).select(*base, F.col("body").rlike(r"^\s*\{").alias("j_object"),
+    parsed = spread_splits(raw).select(*base, *text, F.col("body").rlike(r"^\s*\{").alias("j_object"),
                         # The parser stops after the first value, whatever follows it.
                         F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1,
                                    F.lit(False)).alias("j_single"),
                         F.try_parse_json(F.col("body")).alias("_v"))
     leaves = parsed.select(
-        *base, "j_object", (F.col("_v").isNotNull() & F.col("j_single")).alias("j_parsed"),
+        *base, *text, "j_object", (F.col("_v").isNotNull() & F.col("j_single")).alias("j_parsed"),
         *[F.variant_get(F.col("_v"), path, "variant").alias(name)
           for name, path in LEAF_PATHS.items()],
         F.when(F.col("entity") == OFFER,
@@ -272,11 +275,12 @@ def decode_messages(raw: DataFrame) -> DataFrame:
         per_entity = {e: p[name] for e, p in payloads.items() if name in p}
         cols.append(F.when(upsert, _by_entity(per_entity)).cast(dtype).alias(name))
     # Validation also needs the country to be one of the platform's countries.
-    return (enveloped.select(*cols)
-            .withColumn("valid", F.when(upsert, F.col("valid")
-                                        & F.coalesce(F.col("country_code").isin(*COUNTRIES),
-                                                     F.lit(False))))
-            .select(DECODED_COLUMNS))
+    decoded = (enveloped.select(*cols, *text)
+               .withColumn("valid", F.when(upsert, F.col("valid")
+                                           & F.coalesce(F.col("country_code").isin(*COUNTRIES),
+                                                        F.lit(False)))))
+    rejected = F.col("reason").isNotNull() | ~F.col("valid")
+    return decoded.select(*DECODED_COLUMNS, *[F.when(rejected, F.col(c)).alias(c) for c in text])
 
 
 def deny_column(deny: Mapping[str, tuple[str, ...]] | None = None) -> Column:
@@ -307,7 +311,8 @@ def compact_changes(kept: DataFrame, batch_keys: tuple[str, ...] = ()) -> DataFr
     map-side, so an id with very many messages costs one partial row per
     map task in the shuffle.
     """
-    payload = [c for c in DECODED_COLUMNS if c not in ("entity", "id", "version", "seq")]
+    payload = [c for c in [*DECODED_COLUMNS, "body"]
+               if c in kept.columns and c not in ("entity", "id", "version", "seq")]
     best = F.max(F.struct("version", "seq", *payload)).alias("w")
     return (kept.groupBy(*batch_keys, "entity", "id").agg(best)
             .select(*batch_keys, "entity", "id", *[F.col(f"w.{c}").alias(c)

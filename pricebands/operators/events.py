@@ -3,7 +3,8 @@
 Every event names a product, a price type and an action (upsert or delete),
 with a price, an old price (only on offer updates) and the offer's country
 and currency. They are computed from the judged frames of
-``pricebands.operators.merge``: only rows a message touched are read.
+``pricebands.operators.merge``: only rows a message touched are read. Judged
+frames of several batches have a ``batch`` column, which the events keep.
 """
 
 from __future__ import annotations
@@ -12,38 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebands.config import ALL_OFFERS, IN_STOCK, IN_STOCK_CERTIFIED, MARKETPLACE
-from pricebands.operators.offers import price_types_column, shop_certification
+from pricebands.operators.offers import price_types_column, with_certification
 from pricebands.schemas import MONEY
 
 EVENT_COLUMNS = ["id", "type", "action", "product_id", "price", "old_price",
                  "country_code", "currency_code"]
 
 
-def _no_price() -> Column:
-    return F.lit(None).cast(MONEY)
+def _events(rows: DataFrame, type_: Column, action: Column, product="product_id", price="price",
+            old_price: str | None = None, place: str = "", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One event per row; ``place`` prefixes the country and currency columns."""
+    def money(name):
+        return (F.lit(None) if name is None else F.col(name)).cast(MONEY)
 
+    return rows.select(
+        *[c for c in ("batch",) if c in rows.columns], *keep, "id", type_.alias("type"),
+        action.alias("action"), F.col(product).alias("product_id"), money(price).alias("price"),
+        money(old_price).alias("old_price"), F.col(f"{place}country_code").alias("country_code"),
+        F.col(f"{place}currency_code").alias("currency_code"))
 
-def _event(id_: Column, type_: Column, action, product: Column, price: Column,
-           old_price: Column, country: Column, currency: Column) -> list[Column]:
-    action = F.lit(action) if isinstance(action, str) else action
-    return [id_.alias("id"), type_.alias("type"), action.alias("action"),
-            product.alias("product_id"), price.cast(MONEY).alias("price"),
-            old_price.cast(MONEY).alias("old_price"), country.alias("country_code"),
-            currency.alias("currency_code")]
 
-
-def _with_stored_certification(rows: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add the certification of the stored row's shop (``b.shop_id``)."""
-    certs = shop_certification(shops).withColumnRenamed("shop_id", "_b_shop_id") \
-        .withColumnRenamed("certified", "_b_certified")
-    return rows.join(certs, F.col("b.shop_id") == F.col("_b_shop_id"), "left")
+def _per_stored_type(judged: DataFrame, verdict: str, shops: DataFrame) -> DataFrame:
+    """Rows with ``verdict``, once per price type (``_type``) of the stored row."""
+    rows = with_certification(judged.where(F.col("offer_verdict") == verdict), "b.shop_id", shops,
+                              "_certified")
+    types = price_types_column(F.col("b.in_stock"), F.col("b.buyable"), F.col("_certified"))
+    return rows.select("*", F.explode(types).alias("_type"))
 
 
 def offer_insert_events(judged: DataFrame) -> DataFrame:
-    """One ALL_OFFERS upsert, without a price, per inserted offer."""
-    return judged.where(F.col("offer_verdict") == "inserted").select(*_event(
-        F.col("id"), F.lit(ALL_OFFERS), "upsert", F.col("product_id"), _no_price(), _no_price(),
-        F.col("country_code"), F.col("currency_code")))
+    """One ALL_OFFERS upsert, carrying the offer's price, per inserted offer."""
+    return _events(judged.where(F.col("offer_verdict") == "inserted"), F.lit(ALL_OFFERS),
+                   F.lit("upsert"))
 
 
 def offer_update_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
@@ -55,64 +56,42 @@ def offer_update_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
     delete per type for the stored product at the stored price. Country and
     currency come from the new row.
     """
-    rows = _with_stored_certification(judged.where(F.col("offer_verdict") == "updated"), shops)
-    types = price_types_column(F.col("b.in_stock"), F.col("b.buyable"), F.col("_b_certified"))
-    rows = rows.select("*", F.explode(types).alias("_type"))
-    upserts = rows.select(*_event(F.col("id"), F.col("_type"), "upsert", F.col("product_id"),
-                                  F.col("price"), F.col("b.price"), F.col("country_code"),
-                                  F.col("currency_code")))
-    deletes = rows.where(F.col("b.product_id") != F.col("product_id")).select(*_event(
-        F.col("id"), F.col("_type"), "delete", F.col("b.product_id"), F.col("b.price"),
-        _no_price(), F.col("country_code"), F.col("currency_code")))
+    rows = _per_stored_type(judged, "updated", shops)
+    upserts = _events(rows, F.col("_type"), F.lit("upsert"), old_price="b.price")
+    deletes = _events(rows.where(F.col("b.product_id") != F.col("product_id")), F.col("_type"),
+                      F.lit("delete"), product="b.product_id", price="b.price")
     return upserts.unionByName(deletes)
 
 
 def offer_delete_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
     """One delete per price type of each removed offer, at its stored price."""
-    rows = _with_stored_certification(judged.where(F.col("offer_verdict") == "deleted"), shops)
-    types = price_types_column(F.col("b.in_stock"), F.col("b.buyable"), F.col("_b_certified"))
-    return rows.select(*_event(F.col("id"), F.explode(types), "delete", F.col("b.product_id"),
-                               F.col("b.price"), _no_price(), F.col("b.country_code"),
-                               F.col("b.currency_code")))
+    return _events(_per_stored_type(judged, "deleted", shops), F.col("_type"), F.lit("delete"),
+                   product="b.product_id", price="b.price", place="b.")
 
 
-def _flag_before(judged_flag: str) -> Column:
-    """The flag as the offer stage left it (NULL for an offer it inserted)."""
-    return F.when(F.col("offer_verdict") == "inserted", F.lit(None).cast("boolean")) \
-        .otherwise(F.col(f"b.{judged_flag}"))
+def _flips(judged: DataFrame, entity: str, flag: str) -> DataFrame:
+    """Rows whose flag changed between set and not set, with the ``_action``
+    it means. An offer inserted in the same batch starts with no flag."""
+    before = F.when(F.col("offer_verdict") == "inserted", F.lit(False)) \
+        .otherwise(F.coalesce(F.col(f"b.{flag}"), F.lit(False)))
+    after = F.coalesce(F.col(flag), F.lit(False))
+    return (judged.where(F.col(f"{entity}_verdict").isin("updated", "deleted") & (before != after))
+            .withColumn("_action", F.when(after, F.lit("upsert")).otherwise(F.lit("delete"))))
 
 
 def availability_events(judged: DataFrame, shops: DataFrame) -> DataFrame:
     """IN_STOCK (and IN_STOCK_CERTIFIED at certified shops) on a stock flip."""
-    changed = judged.where(F.col("availability_verdict").isin("updated", "deleted"))
-    before = F.coalesce(_flag_before("in_stock"), F.lit(False))
-    after = F.coalesce(F.col("in_stock"), F.lit(False))
-    flips = changed.where(before != after).withColumn("_up", after)
-    certs = shop_certification(shops)
-    flips = flips.join(certs, "shop_id", "left")
+    flips = with_certification(_flips(judged, "availability", "in_stock"), "shop_id", shops,
+                               "_certified")
     types = F.array_compact(F.array(F.lit(IN_STOCK),
-                                    F.when(F.coalesce(F.col("certified"), F.lit(False)),
-                                           F.lit(IN_STOCK_CERTIFIED))))
-    rows = flips.select("*", F.explode(types).alias("_type"))
-    up = rows.where("_up").select(*_event(F.col("id"), F.col("_type"), "upsert",
-                                          F.col("product_id"), F.col("price"), _no_price(),
-                                          F.col("country_code"), F.col("currency_code")))
-    down = rows.where(~F.col("_up")).select(*_event(F.col("id"), F.col("_type"), "delete",
-                                                    F.col("product_id"), F.col("price"), _no_price(),
-                                                    F.col("country_code"), F.col("currency_code")))
-    return up.unionByName(down)
+                                    F.when(F.col("_certified"), F.lit(IN_STOCK_CERTIFIED))))
+    return _events(flips.select("*", F.explode(types).alias("_type")), F.col("_type"),
+                   F.col("_action"))
 
 
 def buyable_events(judged: DataFrame) -> DataFrame:
     """MARKETPLACE events on a buyable flip."""
-    changed = judged.where(F.col("buyable_verdict").isin("updated", "deleted"))
-    before = F.coalesce(_flag_before("buyable"), F.lit(False))
-    after = F.coalesce(F.col("buyable"), F.lit(False))
-    flips = changed.where(before != after)
-    action = F.when(after, F.lit("upsert")).otherwise(F.lit("delete"))
-    return flips.select(*_event(F.col("id"), F.lit(MARKETPLACE), action, F.col("product_id"),
-                                F.col("price"), _no_price(), F.col("country_code"),
-                                F.col("currency_code")))
+    return _events(_flips(judged, "buyable", "buyable"), F.lit(MARKETPLACE), F.col("_action"))
 
 
 def shop_certification_events(shops_judged: DataFrame, offers: DataFrame) -> DataFrame:
@@ -120,17 +99,18 @@ def shop_certification_events(shops_judged: DataFrame, offers: DataFrame) -> Dat
     certification flipped (a new shop starts uncertified, a deleted shop
     ends uncertified).
 
-    The flipped shops are few; the join reads only in-stock offers. A hot
-    shop that flips yields events for all its offers, so this join is left
-    to adaptive execution, which splits the hot shop's partition.
+    ``offers`` is the table before the batch or, for several batches, its
+    versions: the one left by the batch before the flip counts. A hot shop
+    that flips yields events for all its offers, so this join is left to
+    adaptive execution, which splits the hot shop's partition.
     """
     before = F.coalesce(F.col("b.certified"), F.lit(False))
-    after = F.when(F.col("present"), F.coalesce(F.col("certified"), F.lit(False))) \
-        .otherwise(F.lit(False))
-    flipped = (shops_judged.where(F.col("touched") & (before != after))
-               .select(F.col("id").alias("shop_id"), after.alias("_up")))
-    rows = offers.where(F.col("in_stock")).join(flipped, "shop_id")
-    action = F.when(F.col("_up"), F.lit("upsert")).otherwise(F.lit("delete"))
-    return rows.select("shop_id", *_event(F.col("id"), F.lit(IN_STOCK_CERTIFIED), action,
-                                          F.col("product_id"), F.col("price"), _no_price(),
-                                          F.col("country_code"), F.col("currency_code")))
+    after = F.col("present") & F.coalesce(F.col("certified"), F.lit(False))
+    flipped = shops_judged.where(F.col("touched") & (before != after)).select(
+        *[c for c in ("batch",) if c in shops_judged.columns], F.col("id").alias("_shop"),
+        F.when(after, F.lit("upsert")).otherwise(F.lit("delete")).alias("_action"))
+    match = F.col("shop_id") == F.col("_shop")
+    if "since" in offers.columns:
+        match = match & (F.col("since") < F.col("batch")) & (F.col("batch") <= F.col("until"))
+    rows = offers.where(F.col("in_stock")).join(flipped, match)
+    return _events(rows, F.lit(IN_STOCK_CERTIFIED), F.col("_action"), keep=("shop_id",))

@@ -20,21 +20,41 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pricebands.config import FLAG_NEVER_RECEIVED
-from pricebands.schemas import OFFER_COLUMNS, SHOP_COLUMNS
+from pricebands.config import AVAILABILITY, BUYABLE, FLAG_NEVER_RECEIVED, OFFER, SHOP
+from pricebands.schemas import OFFER_COLUMNS, OFFERS, SHOP_COLUMNS, SHOPS
 
 SHOP_COMPARED = ["country_code", "certified", "verified", "paying", "enabled"]
 OFFER_COMPARED = ["country_code", "product_id", "shop_id", "price", "currency_code"]
-FLAG_COLUMNS = {"availability": ("in_stock", "availability_version"),
-                "buyable": ("buyable", "buyable_version")}
+FLAG_COLUMNS = {AVAILABILITY: ("in_stock", "availability_version"),
+                BUYABLE: ("buyable", "buyable_version")}
 
 
-def _messages(winners: DataFrame | None, entity: str, alias: str, fields: list[str]) -> DataFrame | None:
-    if winners is None:
-        return None
-    return winners.where(F.col("entity") == entity).select(
-        "id", F.struct("seq", "action", "version", "valid", "kept", *fields).alias(alias))
+MESSAGE_ALIASES = {OFFER: "m", AVAILABILITY: "ma", BUYABLE: "mb"}
+MESSAGE_FIELDS = {
+    SHOP: ["country_code", "certified", "verified", "paying", "enabled"],
+    OFFER: ["country_code", "product_id", "shop_id", "price", "currency_code"],
+    AVAILABILITY: ["country_code", "in_stock"],
+    BUYABLE: ["country_code", "buyable"],
+}
+
+
+def message_struct(entity: str) -> Column:
+    """What a merge needs of one winning message."""
+    return F.struct("seq", "action", "version", "valid", "kept", *MESSAGE_FIELDS[entity])
+
+
+def message_type(entity: str) -> T.StructType:
+    stored = {f.name: f.dataType for schema in (SHOPS, OFFERS) for f in schema.fields}
+    head = [("seq", T.LongType()), ("action", T.StringType()), ("version", T.LongType()),
+            ("valid", T.BooleanType()), ("kept", T.BooleanType())]
+    return T.StructType([T.StructField(n, t) for n, t in head]
+                        + [T.StructField(c, stored[c]) for c in MESSAGE_FIELDS[entity]])
+
+
+def messages_of(winners: DataFrame, entity: str, alias: str) -> DataFrame:
+    return winners.where(F.col("entity") == entity).select("id", message_struct(entity).alias(alias))
 
 
 def _differs(pairs: list[tuple[Column, Column]]) -> Column:
@@ -44,51 +64,109 @@ def _differs(pairs: list[tuple[Column, Column]]) -> Column:
     return out
 
 
-def _upsert_verdict(m: str, stored_exists: Column, stored_version: Column, differs: Column,
+def _upsert_verdict(m: Column, exists: Column, stored_version: Column, differs: Column,
                     unknown: str) -> Column:
-    mc = F.col(m)
-    return (F.when(mc.isNull(), F.lit(None))
-            .when(mc["action"] == "delete",
-                  F.when(stored_exists & (mc["version"] >= stored_version), F.lit("deleted"))
+    return (F.when(m.isNull(), F.lit(None))
+            .when(m["action"] == "delete",
+                  F.when(exists & (m["version"] >= stored_version), F.lit("deleted"))
                   .otherwise(F.lit("ignored")))
-            .when(~mc["valid"], F.lit("invalid"))
-            .when(~mc["kept"], F.lit("filtered"))
-            .when(~stored_exists, F.lit(unknown))
-            .when(mc["version"] < stored_version, F.lit("stale"))
+            .when(~m["valid"], F.lit("invalid"))
+            .when(~m["kept"], F.lit("filtered"))
+            .when(~exists, F.lit(unknown))
+            .when(m["version"] < stored_version, F.lit("stale"))
             .when(differs, F.lit("updated"))
             .otherwise(F.lit("noop"))).cast("string")
 
 
+def _present(verdict: Column, b: Column) -> Column:
+    return (F.coalesce(verdict == "inserted", F.lit(False))
+            | (b.isNotNull() & F.coalesce(verdict != "deleted", F.lit(True))))
+
+
+def shop_verdict(b: Column, m: Column) -> Column:
+    """Verdict of shop message ``m`` against the stored row ``b``."""
+    return _upsert_verdict(m, b.isNotNull(), b["version"],
+                           _differs([(b[c], m[c]) for c in SHOP_COMPARED]), "inserted")
+
+
+def shop_after(v: Column, b: Column, m: Column, as_of: Column) -> dict[str, Column]:
+    """The shop's columns, ``present`` included, after a message with verdict ``v``."""
+    ins, written = v == "inserted", v.isin("inserted", "updated")
+    return {
+        "present": _present(v, b),
+        "country_code": F.when(ins, m["country_code"]).otherwise(b["country_code"]),
+        **{c: F.when(written, m[c]).otherwise(b[c])
+           for c in ("certified", "verified", "paying", "enabled", "version")},
+        "created_at": F.when(ins, as_of).otherwise(b["created_at"]),
+        "updated_at": F.when(written, as_of).otherwise(b["updated_at"]),
+    }
+
+
+def offer_verdict(b: Column, m: Column) -> Column:
+    """Verdict of offer message ``m`` against the stored row ``b``."""
+    differs = (_differs([(b[c], m[c]) for c in OFFER_COMPARED])
+               | b["in_stock"].isNotNull() | b["buyable"].isNotNull()
+               | (b["availability_version"] != FLAG_NEVER_RECEIVED)
+               | (b["buyable_version"] != FLAG_NEVER_RECEIVED))
+    return _upsert_verdict(m, b.isNotNull(), b["version"], differs, "inserted")
+
+
+def offer_after(v: Column, b: Column, m: Column, as_of: Column) -> dict[str, Column]:
+    """The offer's columns, ``present`` included, after the offer stage."""
+    ins, written = v == "inserted", v.isin("inserted", "updated")
+    never = F.lit(FLAG_NEVER_RECEIVED).cast("bigint")
+    no_flag = F.lit(None).cast("boolean")
+    return {
+        "present": _present(v, b),
+        **{c: F.when(written, m[c]).otherwise(b[c])
+           for c in ("product_id", "shop_id", "currency_code", "price", "version")},
+        "country_code": F.when(ins, m["country_code"]).otherwise(b["country_code"]),
+        **{flag: F.when(ins, no_flag).otherwise(b[flag]) for flag, _ in FLAG_COLUMNS.values()},
+        **{version: F.when(ins, never).otherwise(b[version]) for _, version in FLAG_COLUMNS.values()},
+        "created_at": F.when(ins, as_of).otherwise(b["created_at"]),
+        "updated_at": F.when(written, as_of).otherwise(b["updated_at"]),
+    }
+
+
+def flag_verdict(entity: str, o: Column, m: Column) -> Column:
+    """Verdict of flag message ``m`` against ``o``, the row the offer stage left."""
+    flag, version = FLAG_COLUMNS[entity]
+    differs = _differs([(o[flag], m[flag]), (o["country_code"], m["country_code"])])
+    return (F.when(m.isNull(), F.lit(None))
+            .when(m["action"] == "delete",
+                  F.when(o["present"] & (m["version"] >= o[version]), F.lit("deleted"))
+                  .otherwise(F.lit("ignored")))
+            .when(~m["valid"], F.lit("invalid"))
+            .when(~o["present"], F.lit("orphan"))
+            .when(m["version"] < o[version], F.lit("stale"))
+            .when(differs, F.lit("updated"))
+            .otherwise(F.lit("noop"))).cast("string")
+
+
+def flag_after(entity: str, v: Column, o: Column, m: Column) -> dict[str, Column]:
+    """The flag and its version after a flag message with verdict ``v``."""
+    flag, version = FLAG_COLUMNS[entity]
+    return {flag: (F.when(v == "updated", m[flag]).when(v == "deleted", F.lit(None).cast("boolean"))
+                   .otherwise(o[flag])),
+            version: F.when(v.isin("updated", "deleted"), m["version"]).otherwise(o[version])}
+
+
 def judge_shops(shops: DataFrame, winners: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Apply the shop messages among ``winners`` to ``shops``."""
-    fields = ["country_code", "certified", "verified", "paying", "enabled"]
-    m = _messages(winners, "shop", "m", fields)
-    stored = shops.select("id", F.struct(*SHOP_COLUMNS).alias("b"))
-    j = stored.join(m, "id", "full")
+    m = messages_of(winners, SHOP, "m")
+    j = shops.select("id", F.struct(*SHOP_COLUMNS).alias("b")).join(m, "id", "full")
     b, mc = F.col("b"), F.col("m")
-    exists = b.isNotNull()
-    differs = _differs([(b[c], mc[c]) for c in SHOP_COMPARED])
-    verdict = _upsert_verdict("m", exists, b["version"], differs, "inserted")
-    j = j.withColumn("verdict", verdict)
-    v = F.col("verdict")
+    j = j.withColumn("verdict", shop_verdict(b, mc))
     as_of = F.lit(as_of) if not isinstance(as_of, Column) else as_of
-    ins, upd = v == "inserted", v == "updated"
-    after = {
-        "id": F.col("id"),
-        "country_code": F.when(ins, mc["country_code"]).otherwise(b["country_code"]),
-        **{c: F.when(ins | upd, mc[c]).otherwise(b[c]) for c in ("certified", "verified", "paying", "enabled")},
-        "version": F.when(ins | upd, mc["version"]).otherwise(b["version"]),
-        "created_at": F.when(ins, as_of).otherwise(b["created_at"]),
-        "updated_at": F.when(ins | upd, as_of).otherwise(b["updated_at"]),
-    }
-    present = F.coalesce(ins, F.lit(False)) | (exists & F.coalesce(v != "deleted", F.lit(True)))
+    after = shop_after(F.col("verdict"), b, mc, as_of)
     return j.select(
         "id", mc.isNotNull().alias("touched"), "verdict", mc["seq"].alias("seq"),
-        present.alias("present"), *[after[c].alias(c) for c in SHOP_COLUMNS if c != "id"], "b")
+        after["present"].alias("present"),
+        *[after[c].alias(c) for c in SHOP_COLUMNS if c != "id"], "b")
 
 
 def judge_offers(offers: DataFrame, winners: DataFrame | None, as_of: dt.datetime | Column,
-                 stages: tuple[str, ...] = ("offer", "availability", "buyable")) -> DataFrame:
+                 stages: tuple[str, ...] = (OFFER, AVAILABILITY, BUYABLE)) -> DataFrame:
     """Apply the offer, availability and buyable messages of one batch.
 
     The three stages run in that order, each judged against the row the
@@ -97,93 +175,28 @@ def judge_offers(offers: DataFrame, winners: DataFrame | None, as_of: dt.datetim
     offers table is rewritten once per batch rather than once per stage.
     ``offers`` must hold one row per id.
     """
-    stored = offers.select("id", F.struct(*OFFER_COLUMNS).alias("b"))
-    j = stored
-    if "offer" in stages:
-        j = j.join(_messages(winners, "offer", "m", ["country_code", "product_id", "shop_id",
-                                                     "price", "currency_code"]), "id", "full")
-    else:
-        j = j.withColumn("m", F.lit(None).cast(
-            "struct<seq:bigint,action:string,version:bigint,valid:boolean,kept:boolean,"
-            "country_code:string,product_id:string,shop_id:string,price:decimal(12,2),"
-            "currency_code:string>"))
-    for entity, (flag, _) in FLAG_COLUMNS.items():
-        alias = "ma" if entity == "availability" else "mb"
+    j = offers.select("id", F.struct(*OFFER_COLUMNS).alias("b"))
+    for entity, alias in MESSAGE_ALIASES.items():
         if entity in stages:
-            j = j.join(_messages(winners, entity, alias, ["country_code", flag]), "id", "full")
+            j = j.join(messages_of(winners, entity, alias), "id", "full")
         else:
-            j = j.withColumn(alias, F.lit(None).cast(
-                f"struct<seq:bigint,action:string,version:bigint,valid:boolean,kept:boolean,"
-                f"country_code:string,{flag}:boolean>"))
+            j = j.withColumn(alias, F.lit(None).cast(message_type(entity)))
     as_of = F.lit(as_of) if not isinstance(as_of, Column) else as_of
-    b, m = F.col("b"), F.col("m")
-    exists = b.isNotNull()
-
-    # Offer stage.
-    differs = (_differs([(b[c], m[c]) for c in OFFER_COMPARED]) if "offer" in stages else F.lit(False))
-    differs = (differs | b["in_stock"].isNotNull() | b["buyable"].isNotNull()
-               | (b["availability_version"] != FLAG_NEVER_RECEIVED)
-               | (b["buyable_version"] != FLAG_NEVER_RECEIVED))
-    j = j.withColumn("offer_verdict", _upsert_verdict("m", exists, b["version"], differs, "inserted"))
-    v = F.col("offer_verdict")
-    ins, upd = v == "inserted", v == "updated"
-    first = {
-        "product_id": F.when(ins | upd, m["product_id"]).otherwise(b["product_id"]),
-        "shop_id": F.when(ins | upd, m["shop_id"]).otherwise(b["shop_id"]),
-        "country_code": F.when(ins, m["country_code"]).otherwise(b["country_code"]),
-        "currency_code": F.when(ins | upd, m["currency_code"]).otherwise(b["currency_code"]),
-        "price": F.when(ins | upd, m["price"]).otherwise(b["price"]),
-        "version": F.when(ins | upd, m["version"]).otherwise(b["version"]),
-        "in_stock": F.when(ins, F.lit(None).cast("boolean")).otherwise(b["in_stock"]),
-        "availability_version": F.when(ins, F.lit(FLAG_NEVER_RECEIVED).cast("bigint"))
-                                 .otherwise(b["availability_version"]),
-        "buyable": F.when(ins, F.lit(None).cast("boolean")).otherwise(b["buyable"]),
-        "buyable_version": F.when(ins, F.lit(FLAG_NEVER_RECEIVED).cast("bigint"))
-                            .otherwise(b["buyable_version"]),
-        "created_at": F.when(ins, as_of).otherwise(b["created_at"]),
-        "updated_at": F.when(ins | upd, as_of).otherwise(b["updated_at"]),
-    }
-    present = F.coalesce(ins, F.lit(False)) | (exists & F.coalesce(v != "deleted", F.lit(True)))
-    j = j.select("*", present.alias("o_present"),
-                 F.struct(*[first[c].alias(c) for c in OFFER_COLUMNS if c != "id"]).alias("o"))
-
-    # Flag stages, judged against the row the offer stage left.
-    o, here = F.col("o"), F.col("o_present")
-    for entity, (flag, version) in FLAG_COLUMNS.items():
-        alias = "ma" if entity == "availability" else "mb"
-        mf = F.col(alias)
-        differs = _differs([(o[flag], mf[flag]), (o["country_code"], mf["country_code"])])
-        verdict = (F.when(mf.isNull(), F.lit(None))
-                   .when(mf["action"] == "delete",
-                         F.when(here & (mf["version"] >= o[version]), F.lit("deleted"))
-                         .otherwise(F.lit("ignored")))
-                   .when(~mf["valid"], F.lit("invalid"))
-                   .when(~here, F.lit("orphan"))
-                   .when(mf["version"] < o[version], F.lit("stale"))
-                   .when(differs, F.lit("updated"))
-                   .otherwise(F.lit("noop"))).cast("string")
-        fv = F.col(f"{entity}_verdict")
-        j = j.withColumn(f"{entity}_verdict", verdict)
-        j = j.withColumn("o", o.withField(flag, F.when(fv == "updated", mf[flag])
-                                          .when(fv == "deleted", F.lit(None).cast("boolean"))
-                                          .otherwise(o[flag]))
-                         .withField(version, F.when(fv.isin("updated", "deleted"), mf["version"])
-                                    .otherwise(o[version])))
-        o = F.col("o")
+    b, m, o = F.col("b"), F.col("m"), F.col("o")
+    j = j.withColumn("offer_verdict", offer_verdict(b, m))
+    first = offer_after(F.col("offer_verdict"), b, m, as_of)
+    j = j.withColumn("o", F.struct(*[c.alias(name) for name, c in first.items()]))
+    after = {c: o[c] for c in OFFER_COLUMNS if c != "id"}
+    for entity in FLAG_COLUMNS:
+        message = F.col(MESSAGE_ALIASES[entity])
+        j = j.withColumn(f"{entity}_verdict", flag_verdict(entity, o, message))
+        after.update(flag_after(entity, F.col(f"{entity}_verdict"), o, message))
     touched = m.isNotNull() | F.col("ma").isNotNull() | F.col("mb").isNotNull()
     return j.select(
         "id", touched.alias("touched"),
-        "offer_verdict", m["seq"].alias("offer_seq"),
-        "availability_verdict", F.col("ma")["seq"].alias("availability_seq"),
-        "buyable_verdict", F.col("mb")["seq"].alias("buyable_seq"),
-        F.col("o_present").alias("present"),
-        *[o[c].alias(c) for c in OFFER_COLUMNS if c != "id"],
-        "b")
-
-
-def table_after(judged: DataFrame, columns: list[str]) -> DataFrame:
-    """The table after a merge: the judged rows that exist afterwards."""
-    return judged.where("present").select(columns)
+        *[c for entity, alias in MESSAGE_ALIASES.items()
+          for c in (F.col(f"{entity}_verdict"), F.col(alias)["seq"].alias(f"{entity}_seq"))],
+        o["present"].alias("present"), *[c.alias(name) for name, c in after.items()], "b")
 
 
 def merge_product_prices(stored: DataFrame, new: DataFrame) -> DataFrame:

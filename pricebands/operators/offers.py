@@ -54,20 +54,26 @@ def current_offers(offers: DataFrame) -> DataFrame:
             .select(OFFER_COLUMNS))
 
 
-def shop_certification(shops: DataFrame) -> DataFrame:
-    """(shop_id, certified) of the shops table, one row per shop id."""
-    return shops.select(F.col("id").alias("shop_id"), "certified")
+def with_certification(rows: DataFrame, shop_id: str, shops: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether the shop in ``shop_id`` is certified, NULL when unknown.
 
-
-def offers_with_shop(offers: DataFrame, shops: DataFrame) -> DataFrame:
-    """Offers plus ``certified_shop``: NULL when the shop is unknown.
-
-    A left join on shop_id. Adaptive execution turns it into a broadcast join
+    A left join on the shop. Adaptive execution turns it into a broadcast join
     when the shops side measures small, and splits the hot shop's partition
-    when it does not.
+    when it does not. Where ``shops`` holds versions (columns since and until),
+    the one in force in the row's ``batch`` counts.
     """
-    certs = shop_certification(shops).withColumnRenamed("certified", "certified_shop")
-    return offers.join(certs, "shop_id", "left")
+    period = [c for c in ("since", "until") if c in shops.columns]
+    certs = shops.select(F.col("id").alias("_shop"), F.col("certified").alias(name),
+                         *[F.col(c).alias(f"_{c}") for c in period])
+    match = F.col(shop_id) == F.col("_shop")
+    if period:
+        match = match & (F.col("batch") >= F.col("_since")) & (F.col("batch") < F.col("_until"))
+    return rows.join(certs, match, "left").drop("_shop", "_since", "_until")
+
+
+def offers_with_shop(offers: DataFrame, shops: DataFrame) -> DataFrame:
+    """Offers plus ``certified_shop``: NULL when the shop is unknown."""
+    return with_certification(offers, "shop_id", shops, "certified_shop")
 
 
 def price_types_column(in_stock, buyable, certified):

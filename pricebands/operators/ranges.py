@@ -17,8 +17,8 @@ FROM m GROUP BY product_id, price_type
 """
 
 
-def product_price_ranges(offers: DataFrame, shops: DataFrame) -> DataFrame:
-    """MIN and MAX offer price per (product_id, price_type).
+def product_price_ranges(offers: DataFrame, shops: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """MIN and MAX offer price per (product_id, price_type), and per ``by`` if given.
 
     ``offers`` must hold one row per offer id. Products or types with no
     qualifying offer get no row. Country and currency come from the
@@ -28,20 +28,20 @@ def product_price_ranges(offers: DataFrame, shops: DataFrame) -> DataFrame:
     the hottest product.
     """
     members = price_type_membership(
-        offers, shops, keep=("product_id", "price", "country_code", "currency_code"))
-    return (members.groupBy("product_id", "price_type")
+        offers, shops, keep=("product_id", "price", "country_code", "currency_code", *by))
+    return (members.groupBy(*by, "product_id", "price_type")
             .agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"),
                  F.min(F.struct("id", "country_code", "currency_code")).alias("first"))
-            .select("product_id", "price_type", "min_price", "max_price",
+            .select(*by, "product_id", "price_type", "min_price", "max_price",
                     F.col("first.country_code").alias("country_code"),
                     F.col("first.currency_code").alias("currency_code")))
 
 
-def price_documents(day_rows: DataFrame, version) -> DataFrame:
+def price_documents(day_rows: DataFrame, version, by: tuple[str, ...] = ()) -> DataFrame:
     """One document per product that has an ALL_OFFERS row in ``day_rows``.
 
-    ``day_rows`` holds one day of the history. ``version`` is a column or
-    value in epoch seconds. Products without an ALL_OFFERS row are dropped
+    ``day_rows`` holds one day of the history, or one state of it for each
+    value of ``by``. ``version`` is a value in epoch seconds, or a column of ``by``. Products without an ALL_OFFERS row are dropped
     here; ``products_without_all_offers`` lists them.
     """
     is_all = F.col("price_type") == ALL_OFFERS
@@ -49,11 +49,11 @@ def price_documents(day_rows: DataFrame, version) -> DataFrame:
                      F.col("max_price").cast("double").alias("max"),
                      F.lit(None).cast("double").alias("price_drop"),
                      F.col("price_type").alias("type"))
-    docs = (day_rows.groupBy("product_id")
+    docs = (day_rows.groupBy(*by, "product_id")
             .agg(F.max(F.when(is_all, F.struct("country_code", "currency_code"))).alias("all"),
                  F.collect_list(price).alias("prices")))
     return (docs.where(F.col("all").isNotNull())
-            .select("product_id",
+            .select(*by, "product_id",
                     F.col("all.country_code").alias("country_code"),
                     F.col("all.currency_code").alias("currency_code"),
                     F.array_sort(F.col("prices"), lambda a, b: F.when(a["type"] < b["type"], -1)
@@ -62,8 +62,8 @@ def price_documents(day_rows: DataFrame, version) -> DataFrame:
                     F.lit("update").alias("action")))
 
 
-def products_without_all_offers(day_rows: DataFrame) -> DataFrame:
+def products_without_all_offers(day_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Products with rows on the day but no ALL_OFFERS row (not publishable)."""
-    return (day_rows.groupBy("product_id")
+    return (day_rows.groupBy(*by, "product_id")
             .agg(F.count_if(F.col("price_type") == ALL_OFFERS).alias("n_all"))
-            .where(F.col("n_all") == 0).select("product_id"))
+            .where(F.col("n_all") == 0).select(*by, "product_id"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,19 @@ CDC_EVENT_COLUMNS = ["stage", "product_id", "type", "action", "price", "old_pric
 
 
 def decode_batch(raw: DataFrame, deny=None) -> DataFrame:
-    """Decoded messages with a ``denied`` flag; no body."""
-    decoded = decode_messages(raw)
+    """Decoded messages with a ``denied`` flag; only rejected ones keep their body."""
+    decoded = decode_messages(raw, keep_rejected=True)
     return decoded.withColumn("denied", F.col("reason").isNull() & deny_column(deny))
 
 
+def rejected(messages: DataFrame, winners: DataFrame) -> DataFrame:
+    """Malformed messages, and winners whose payload fails its checks."""
+    columns = ["entity", "seq", "reason", "body"]
+    return (messages.where(F.col("reason").isNotNull()).select(columns)
+            .unionByName(winners.where(~F.col("valid"))
+                         .withColumn("reason", F.lit("bad_payload")).select(columns)))
+
+
 def winners_of(messages: DataFrame) -> DataFrame:
     """The message kept for each (entity, id) among the well-formed, allowed ones."""
     kept = messages.where(F.col("reason").isNull() & ~F.col("denied")).drop("denied")
@@ -101,13 +110,9 @@ class Batch:
             out = out.unionByName(part)
         return out
 
-    def quarantine(self, raw: DataFrame) -> DataFrame:
+    def quarantine(self) -> DataFrame:
         """Rejected messages with their reason and body."""
-        malformed = self.messages.where(F.col("reason").isNotNull()).select("entity", "seq", "reason")
-        invalid = (self.verdicts().where(F.col("verdict") == "invalid")
-                   .select("entity", "seq", F.lit("bad_payload").alias("reason")))
-        rejected = malformed.unionByName(invalid)
-        return raw.join(rejected, ["entity", "seq"]).select("entity", "seq", "reason", "body")
+        return rejected(self.messages, self.winners)
 
     def counts(self) -> DataFrame:
         """Messages per (entity, disposition); every message counted once."""
@@ -123,12 +128,8 @@ class Batch:
         stacked = early.select("entity", F.expr(
             "stack(3, 'malformed', malformed, 'denied', denied, 'superseded', superseded)"
             " AS (disposition, messages)"))
-        names = {"inserted": "inserted", "updated": "updated", "deleted": "deleted"}
-        verdict = self.verdicts().groupBy("entity", "verdict").agg(F.count("*").alias("messages"))
-        verdict = verdict.select("entity", F.coalesce(
-            F.try_element_at(F.create_map(*[x for k, v in names.items()
-                                            for x in (F.lit(k), F.lit(v))]), F.col("verdict")),
-            F.col("verdict")).alias("disposition"), "messages")
+        verdict = (self.verdicts().groupBy("entity", F.col("verdict").alias("disposition"))
+                   .agg(F.count("*").alias("messages")))
         return (stacked.unionByName(verdict).where(F.col("messages") > 0)
                 .select("entity", "disposition", F.col("messages").cast("bigint")))
 
@@ -136,26 +137,34 @@ class Batch:
 
     def stage_events(self) -> DataFrame:
         """Events of every stage, tagged with the stage, in stage order."""
-        parts = []
-        if self.shops_judged is not None and SHOP in self.stages:
-            parts.append(ev.shop_certification_events(self.shops_judged, self.offers_before)
-                         .drop("shop_id").withColumn("stage", F.lit(SHOP)))
-        if self.offers_judged is not None:
-            j = self.offers_judged.where("touched")
-            shops = self.shops
-            if OFFER in self.stages:
-                offer_events = (ev.offer_insert_events(j)
-                                .unionByName(ev.offer_update_events(j, shops))
-                                .unionByName(ev.offer_delete_events(j, shops)))
-                parts.append(offer_events.withColumn("stage", F.lit(OFFER)))
-            if AVAILABILITY in self.stages:
-                parts.append(ev.availability_events(j, shops).withColumn("stage", F.lit(AVAILABILITY)))
-            if BUYABLE in self.stages:
-                parts.append(ev.buyable_events(j).withColumn("stage", F.lit(BUYABLE)))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return stage_events(self.shops_judged, self.offers_judged, self.offers_before, self.shops,
+                            self.stages)
+
+
+def stage_events(shops_judged: DataFrame | None, offers_judged: DataFrame | None,
+                 offers_before: DataFrame, shops: DataFrame,
+                 stages: tuple[str, ...] = ENTITIES) -> DataFrame:
+    """The price events of the judged frames, tagged with their stage.
+
+    ``shops`` is the table after the shop stage. For several batches at once,
+    ``offers_before`` and ``shops`` are the versions of the tables.
+    """
+    parts = []
+    if shops_judged is not None and SHOP in stages:
+        parts.append(ev.shop_certification_events(shops_judged, offers_before)
+                     .drop("shop_id").withColumn("stage", F.lit(SHOP)))
+    if offers_judged is not None:
+        j = offers_judged.where("touched")
+        if OFFER in stages:
+            offer_events = (ev.offer_insert_events(j)
+                            .unionByName(ev.offer_update_events(j, shops))
+                            .unionByName(ev.offer_delete_events(j, shops)))
+            parts.append(offer_events.withColumn("stage", F.lit(OFFER)))
+        if AVAILABILITY in stages:
+            parts.append(ev.availability_events(j, shops).withColumn("stage", F.lit(AVAILABILITY)))
+        if BUYABLE in stages:
+            parts.append(ev.buyable_events(j).withColumn("stage", F.lit(BUYABLE)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stage_seq(stage: Column) -> Column:

@@ -15,7 +15,7 @@ from pricebands.config import AVAILABILITY, BUYABLE, ENTITIES, FLAG_NEVER_RECEIV
 from pricebands.operators import events as ev
 from pricebands.operators.decode import decode_messages, split_actions
 from pricebands.plans.context import Tables
-from pricebands.plans.ingest import (CDC_EVENT_COLUMNS, Batch, decode_batch, run_batch,
+from pricebands.plans.ingest import (CDC_EVENT_COLUMNS, Batch, decode_batch, rejected, run_batch,
                                      stage_seq, winners_of)
 from pricebands.schemas import OFFER_COLUMNS, SHOP_COLUMNS
 from pricebands.sources.feeds import read_feeds
@@ -36,7 +36,7 @@ def _batch(spark: SparkSession, base_dir: str, job: str, stages=ENTITIES, deny=N
 
 def _finish(t: Tables, batch: Batch, raw: DataFrame) -> None:
     """Write the batch's side outputs: quarantine, counts and the event log."""
-    t.workspace.write(batch.quarantine(raw), "quarantine")
+    t.workspace.write(batch.quarantine(), "quarantine")
     t.workspace.write(batch.counts(), "counts")
     events = batch.stage_events().withColumn("seq", stage_seq(F.col("stage")))
     write_event_log(events.withColumn("price", F.col("price").cast("double"))
@@ -256,8 +256,9 @@ def ingest_counts_job(spark: SparkSession, base_dir: str, deny=None) -> DataFram
 
 def feed_quarantine_job(spark: SparkSession, base_dir: str, deny=None) -> DataFrame:
     """Every message rejected before reaching the tables, with its reason."""
-    t, batch, raw = _batch(spark, base_dir, "feed_quarantine", deny=deny)
-    return t.workspace.write(batch.quarantine(raw), "quarantine")
+    t = Tables(spark, base_dir, "feed_quarantine")
+    messages = t.workspace.write(decode_batch(read_feeds(spark, base_dir), deny), "messages")
+    return t.workspace.write(rejected(messages, winners_of(messages)), "quarantine")
 
 
 # ----- events of single stages ------------------------------------------------------
