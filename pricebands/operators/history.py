@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebands.schemas import PRICE_COLUMNS
@@ -86,3 +86,17 @@ def reconcile(stored: DataFrame, ranges: DataFrame) -> DataFrame:
     mismatch = ~(F.col("min_price").eqNullSafe(F.col("recomputed_min"))
                  & F.col("max_price").eqNullSafe(F.col("recomputed_max")))
     return joined.withColumn("mismatch", mismatch)
+
+
+def range_moves(history: DataFrame) -> DataFrame:
+    """The days on which a stored range moved, with the size of each move.
+
+    Each row is compared with the same key's row of the nearest earlier day
+    that has one. A key has at most one row a day, so a window over the key
+    holds no more rows than the history has days.
+    """
+    by_day = Window.partitionBy(*KEY).orderBy("day")
+    moves = {c: (F.col(f"{c}_price") - F.lag(f"{c}_price").over(by_day)).cast("decimal(13,2)")
+             for c in ("min", "max")}
+    return (history.select("day", *KEY, *[m.alias(f"{c}_change") for c, m in moves.items()])
+            .where((F.col("min_change") != 0) | (F.col("max_change") != 0)))

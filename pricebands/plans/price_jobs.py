@@ -289,3 +289,19 @@ FROM r
 """
 
 PRICE_EVENT_LOG_SQL = "SELECT * FROM price_events"
+
+
+# DuckDB statement of the range moves over a view product_prices.
+RANGE_MOVES_SQL = """
+SELECT * FROM (
+    SELECT day, product_id, price_type,
+           min_price - lag(min_price) OVER k AS min_change,
+           max_price - lag(max_price) OVER k AS max_change
+    FROM product_prices WINDOW k AS (PARTITION BY product_id, price_type ORDER BY day))
+WHERE min_change <> 0 OR max_change <> 0
+"""
+
+
+def range_moves_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The moves of every stored price range over the kept history."""
+    return hist.range_moves(Tables(spark, base_dir, "range_moves").product_prices)

@@ -121,11 +121,10 @@ def test_highest_version_wins_compaction_and_events_follow(spark):
     batch = _batch(spark, [("offer", offer_msg(1, 5, "7.00")), ("offer", offer_msg(1, 4, "8.00")),
                            ("shop", shop_msg(500, 1, True))])
     assert batch.offers.collect()[0]["price"] == Decimal("7.00")
-    # An inserted offer announces its product without a price; the range is
-    # then rebuilt from the offers.
+    # An inserted offer announces its product with its own price.
     events = batch.stage_events().collect()
     assert [(e["type"], e["action"], e["price"]) for e in events] == [
-        ("ALL_OFFERS", "upsert", None)]
+        ("ALL_OFFERS", "upsert", Decimal("7.00"))]
     with_cert = batch.offers_with_certification().collect()[0]
     assert with_cert["certified_shop"] is True
 

@@ -35,6 +35,7 @@ CASES = {
                              price_jobs.REBUILD_PRICE_RANGES_SQL),
     "reconcile_prices": (price_jobs.reconcile_prices_job, price_jobs.RECONCILE_PRICES_SQL),
     "price_event_log": (price_jobs.price_event_log_job, price_jobs.PRICE_EVENT_LOG_SQL),
+    "range_moves": (price_jobs.range_moves_job, price_jobs.RANGE_MOVES_SQL),
     "unpopulated_offers": (quality_jobs.unpopulated_offers_job,
                            quality_jobs.UNPOPULATED_OFFERS_SQL),
     "expire_unpopulated": (quality_jobs.expire_unpopulated_job,
