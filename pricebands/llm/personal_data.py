@@ -135,8 +135,10 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, threshold: float = 0.75,
     common = beside.groupBy("term").agg(F.count_distinct("in_text").alias("n_beside"))
     pairs = scratch.keep(pairs.join(common, "term").where(share("n_beside") > threshold))
     wanted = pairs.select("term").distinct()
+    # Counted before the join, as a common term may stand in most documents.
     spoken = docs.select(F.explode(F.array_distinct(plain_terms(body))).alias("term"))
-    heard = spoken.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    heard = (spoken.where(F.length("term") >= 3).groupBy("term")
+             .agg(F.count(F.lit(1)).alias("n_term")).join(wanted, "term"))
     return scratch.keep(pairs.join(heard, "term").select(
         "term", "entity", share("n_term").alias("share")).where(F.col("share") > threshold))
 
