@@ -7,6 +7,8 @@ column expressions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 # Countries the platform sells in.
 COUNTRIES = ("CZ", "SK", "HU", "RO", "BG", "HR", "SI", "RS", "BA")
 
@@ -76,3 +78,6 @@ UPDATED = "UPDATED"
 DELETED = "DELETED"
 UNCHANGED = "UNCHANGED"
 OBSOLETE = "OBSOLETE"
+
+# The moment that the stored tables describe; the change feeds begin here.
+SNAPSHOT_END = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)

@@ -303,17 +303,19 @@ def country_denylist(decoded: DataFrame, deny=None) -> DataFrame:
     return decoded.where(F.col("reason").isNull() & ~deny_column(deny))
 
 
-def compact_changes(kept: DataFrame, batch_keys: tuple[str, ...] = ()) -> DataFrame:
+def compact_changes(kept: DataFrame, batch_keys: tuple[str, ...] = (),
+                    order: tuple[str, str] = ("version", "seq")) -> DataFrame:
     """One message per (entity, id): greatest version, ties to greatest seq.
 
+    With ``order`` ("seq", "version") it is the last one to arrive.
     ``batch_keys`` name extra columns that split the input into batches
-    compacted separately. A max over a struct led by (version, seq): the choice is combined
+    compacted separately. A max over a struct led by ``order``: the choice is combined
     map-side, so an id with very many messages costs one partial row per
     map task in the shuffle.
     """
     payload = [c for c in [*DECODED_COLUMNS, "body"]
                if c in kept.columns and c not in ("entity", "id", "version", "seq")]
-    best = F.max(F.struct("version", "seq", *payload)).alias("w")
+    best = F.max(F.struct(*order, *payload)).alias("w")
     return (kept.groupBy(*batch_keys, "entity", "id").agg(best)
             .select(*batch_keys, "entity", "id", *[F.col(f"w.{c}").alias(c)
                                                    for c in ["version", "seq", *payload]]))

@@ -83,10 +83,10 @@ def _present(verdict: Column, b: Column) -> Column:
             | (b.isNotNull() & F.coalesce(verdict != "deleted", F.lit(True))))
 
 
-def shop_verdict(b: Column, m: Column) -> Column:
+def shop_verdict(b: Column, m: Column, force: bool = False) -> Column:
     """Verdict of shop message ``m`` against the stored row ``b``."""
     return _upsert_verdict(m, b.isNotNull(), b["version"],
-                           _differs([(b[c], m[c]) for c in SHOP_COMPARED]), "inserted")
+                           F.lit(force) | _differs([(b[c], m[c]) for c in SHOP_COMPARED]), "inserted")
 
 
 def shop_after(v: Column, b: Column, m: Column, as_of: Column) -> dict[str, Column]:
@@ -102,9 +102,9 @@ def shop_after(v: Column, b: Column, m: Column, as_of: Column) -> dict[str, Colu
     }
 
 
-def offer_verdict(b: Column, m: Column) -> Column:
+def offer_verdict(b: Column, m: Column, force: bool = False) -> Column:
     """Verdict of offer message ``m`` against the stored row ``b``."""
-    differs = (_differs([(b[c], m[c]) for c in OFFER_COMPARED])
+    differs = (F.lit(force) | _differs([(b[c], m[c]) for c in OFFER_COMPARED])
                | b["in_stock"].isNotNull() | b["buyable"].isNotNull()
                | (b["availability_version"] != FLAG_NEVER_RECEIVED)
                | (b["buyable_version"] != FLAG_NEVER_RECEIVED))
@@ -128,10 +128,10 @@ def offer_after(v: Column, b: Column, m: Column, as_of: Column) -> dict[str, Col
     }
 
 
-def flag_verdict(entity: str, o: Column, m: Column) -> Column:
+def flag_verdict(entity: str, o: Column, m: Column, force: bool = False) -> Column:
     """Verdict of flag message ``m`` against ``o``, the row the offer stage left."""
     flag, version = FLAG_COLUMNS[entity]
-    differs = _differs([(o[flag], m[flag]), (o["country_code"], m["country_code"])])
+    differs = F.lit(force) | _differs([(o[flag], m[flag]), (o["country_code"], m["country_code"])])
     return (F.when(m.isNull(), F.lit(None))
             .when(m["action"] == "delete",
                   F.when(o["present"] & (m["version"] >= o[version]), F.lit("deleted"))
@@ -151,12 +151,16 @@ def flag_after(entity: str, v: Column, o: Column, m: Column) -> dict[str, Column
             version: F.when(v.isin("updated", "deleted"), m["version"]).otherwise(o[version])}
 
 
-def judge_shops(shops: DataFrame, winners: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
-    """Apply the shop messages among ``winners`` to ``shops``."""
+def judge_shops(shops: DataFrame, winners: DataFrame, as_of: dt.datetime | Column,
+                force: bool = False) -> DataFrame:
+    """Apply the shop messages among ``winners`` to ``shops``.
+
+    With ``force``, accepted messages are written even when nothing differs.
+    """
     m = messages_of(winners, SHOP, "m")
     j = shops.select("id", F.struct(*SHOP_COLUMNS).alias("b")).join(m, "id", "full")
     b, mc = F.col("b"), F.col("m")
-    j = j.withColumn("verdict", shop_verdict(b, mc))
+    j = j.withColumn("verdict", shop_verdict(b, mc, force))
     as_of = F.lit(as_of) if not isinstance(as_of, Column) else as_of
     after = shop_after(F.col("verdict"), b, mc, as_of)
     return j.select(
@@ -166,14 +170,15 @@ def judge_shops(shops: DataFrame, winners: DataFrame, as_of: dt.datetime | Colum
 
 
 def judge_offers(offers: DataFrame, winners: DataFrame | None, as_of: dt.datetime | Column,
-                 stages: tuple[str, ...] = (OFFER, AVAILABILITY, BUYABLE)) -> DataFrame:
+                 stages: tuple[str, ...] = (OFFER, AVAILABILITY, BUYABLE),
+                 force: bool = False) -> DataFrame:
     """Apply the offer, availability and buyable messages of one batch.
 
     The three stages run in that order, each judged against the row the
     previous stage left, in one pass over a single join on offer id: the
     flag stages touch only their own flag and version columns, so the
     offers table is rewritten once per batch rather than once per stage.
-    ``offers`` must hold one row per id.
+    ``offers`` must hold one row per id. ``force`` is that of ``judge_shops``.
     """
     j = offers.select("id", F.struct(*OFFER_COLUMNS).alias("b"))
     for entity, alias in MESSAGE_ALIASES.items():
@@ -183,13 +188,13 @@ def judge_offers(offers: DataFrame, winners: DataFrame | None, as_of: dt.datetim
             j = j.withColumn(alias, F.lit(None).cast(message_type(entity)))
     as_of = F.lit(as_of) if not isinstance(as_of, Column) else as_of
     b, m, o = F.col("b"), F.col("m"), F.col("o")
-    j = j.withColumn("offer_verdict", offer_verdict(b, m))
+    j = j.withColumn("offer_verdict", offer_verdict(b, m, force))
     first = offer_after(F.col("offer_verdict"), b, m, as_of)
     j = j.withColumn("o", F.struct(*[c.alias(name) for name, c in first.items()]))
     after = {c: o[c] for c in OFFER_COLUMNS if c != "id"}
     for entity in FLAG_COLUMNS:
         message = F.col(MESSAGE_ALIASES[entity])
-        j = j.withColumn(f"{entity}_verdict", flag_verdict(entity, o, message))
+        j = j.withColumn(f"{entity}_verdict", flag_verdict(entity, o, message, force))
         after.update(flag_after(entity, F.col(f"{entity}_verdict"), o, message))
     touched = m.isNotNull() | F.col("ma").isNotNull() | F.col("mb").isNotNull()
     return j.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebands.config import ALL_OFFERS
@@ -37,17 +37,44 @@ def product_price_ranges(offers: DataFrame, shops: DataFrame, by: tuple[str, ...
                     F.col("first.currency_code").alias("currency_code")))
 
 
-def price_documents(day_rows: DataFrame, version, by: tuple[str, ...] = ()) -> DataFrame:
+def price_drops(offers: DataFrame, shops: DataFrame, base_prices: DataFrame) -> DataFrame:
+    """``product_price_ranges`` with how far each lowest price is below its base price.
+
+    ``price_drop`` holds the percentage, rounded half up, the base price and
+    the number of shops at the lowest price. It is null without a positive
+    base price above the lowest price. Nothing is converted between currencies.
+    """
+    key = ["product_id", "price_type"]
+    members = price_type_membership(offers, shops, keep=("product_id", "price", "shop_id"))
+    lowest = (members.groupBy(*key, "price").agg(F.count_distinct("shop_id").alias("n_shops"))
+              .groupBy(*key).agg(F.min_by("n_shops", "price").cast("int").alias("n_shops")))
+    base = base_prices.select(*key, F.col("price").alias("base"))
+    # Whole numbers throughout: a rounded quotient could not be rounded again.
+    percentage = F.expr("CAST(100 * (201 * base - 200 * min_price) AS BIGINT)"
+                        " DIV CAST(200 * base AS BIGINT)")
+    drop = F.struct(percentage.cast("int").alias("percentage"),
+                    F.col("base").cast("double").alias("baseline_price"),
+                    F.col("n_shops").alias("shop_count"))
+    return (product_price_ranges(offers, shops).join(lowest, key).join(base, key, "left")
+            .withColumn("price_drop", F.when((F.col("base") > 0) & (F.col("min_price") < F.col("base")),
+                                             drop))
+            .drop("base", "n_shops"))
+
+
+def price_documents(day_rows: DataFrame, version, by: tuple[str, ...] = (),
+                    price_drop: Column | None = None) -> DataFrame:
     """One document per product that has an ALL_OFFERS row in ``day_rows``.
 
     ``day_rows`` holds one day of the history, or one state of it for each
-    value of ``by``. ``version`` is a value in epoch seconds, or a column of ``by``. Products without an ALL_OFFERS row are dropped
-    here; ``products_without_all_offers`` lists them.
+    value of ``by``. ``version`` is a value in epoch seconds, or a column of
+    ``by``. ``price_drop`` is null unless given. Products without an ALL_OFFERS
+    row are dropped here; ``products_without_all_offers`` lists them.
     """
     is_all = F.col("price_type") == ALL_OFFERS
     price = F.struct(F.col("min_price").cast("double").alias("min"),
                      F.col("max_price").cast("double").alias("max"),
-                     F.lit(None).cast("double").alias("price_drop"),
+                     (F.lit(None).cast("double") if price_drop is None else price_drop)
+                     .alias("price_drop"),
                      F.col("price_type").alias("type"))
     docs = (day_rows.groupBy(*by, "product_id")
             .agg(F.max(F.when(is_all, F.struct("country_code", "currency_code"))).alias("all"),

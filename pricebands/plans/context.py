@@ -55,11 +55,6 @@ class Tables:
             feeds = part if feeds is None else feeds.unionByName(part)
         return from_micros(feeds.agg(F.unix_micros(F.max("received_at"))).first()[0])
 
-    @cached_property
-    def snapshot_end(self) -> dt.datetime:
-        """Midnight after the last stored day: where the stored state ends."""
-        return utc_midnight(self.last_day + dt.timedelta(days=1))
-
 
 def utc_midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)

@@ -48,10 +48,10 @@ def rejected(messages: DataFrame, winners: DataFrame) -> DataFrame:
                          .withColumn("reason", F.lit("bad_payload")).select(columns)))
 
 
-def winners_of(messages: DataFrame) -> DataFrame:
+def winners_of(messages: DataFrame, order: tuple[str, str] = ("version", "seq")) -> DataFrame:
     """The message kept for each (entity, id) among the well-formed, allowed ones."""
     kept = messages.where(F.col("reason").isNull() & ~F.col("denied")).drop("denied")
-    return compact_changes(kept)
+    return compact_changes(kept, order=order)
 
 
 def latest_received(messages: DataFrame) -> dict[str, dt.datetime]:
@@ -181,17 +181,20 @@ def stage_seq(stage: Column) -> Column:
 
 def run_batch(ws: Workspace, raw: DataFrame, shops: DataFrame, offers: DataFrame,
               deny=None, as_of: dt.datetime | None = None,
-              stages: tuple[str, ...] = ENTITIES, prefix: str = "") -> Batch:
+              stages: tuple[str, ...] = ENTITIES, prefix: str = "", resync: bool = False) -> Batch:
     """Apply one batch of raw messages to ``shops`` and ``offers``.
 
     ``offers`` must hold one row per id (see ``current_offers``). ``as_of``
     stamps inserted and updated rows; by default each entity uses the
     latest received_at of its own messages. Flag stages that run without
-    the offer stage are judged against ``offers`` as given.
+    the offer stage are judged against ``offers`` as given. A ``resync`` takes
+    the last message of each id to arrive, and writes it if its version is
+    accepted, even when nothing differs.
     """
     messages = ws.write(decode_batch(raw.where(F.col("entity").isin(*stages)), deny),
                         f"{prefix}messages")
-    winners = ws.write(winners_of(messages), f"{prefix}winners")
+    winners = ws.write(winners_of(messages, ("seq", "version") if resync else ("version", "seq")),
+                       f"{prefix}winners")
     if as_of is None:
         latest = latest_received(messages)
         stamp = {e: latest.get(e) for e in ENTITIES}
@@ -203,10 +206,10 @@ def run_batch(ws: Workspace, raw: DataFrame, shops: DataFrame, offers: DataFrame
 
     batch = Batch(ws, messages, winners, shops_before=shops, offers_before=offers, stages=stages)
     if SHOP in stages:
-        batch.shops_judged = ws.write(judge_shops(shops, winners, lit_ts(stamp[SHOP])),
+        batch.shops_judged = ws.write(judge_shops(shops, winners, lit_ts(stamp[SHOP]), resync),
                                       f"{prefix}shops")
     offer_stages = tuple(s for s in (OFFER, AVAILABILITY, BUYABLE) if s in stages)
     if offer_stages:
-        judged = judge_offers(offers, winners, lit_ts(stamp[OFFER]), stages=offer_stages)
+        judged = judge_offers(offers, winners, lit_ts(stamp[OFFER]), stages=offer_stages, force=resync)
         batch.offers_judged = ws.write(judged, f"{prefix}offers", partition_by="touched")
     return batch

@@ -26,11 +26,12 @@ EVENT_OUT = ["id", "type", "action", "product_id", "price", "old_price", "countr
 
 
 def _batch(spark: SparkSession, base_dir: str, job: str, stages=ENTITIES, deny=None,
-           as_of: dt.datetime | None = None) -> tuple[Tables, Batch, DataFrame]:
+           as_of: dt.datetime | None = None,
+           resync: bool = False) -> tuple[Tables, Batch, DataFrame]:
     t = Tables(spark, base_dir, job)
     raw = read_feeds(spark, base_dir, entities=stages)
     batch = run_batch(t.workspace, raw, t.shops, t.current_offers(), deny=deny, as_of=as_of,
-                      stages=stages)
+                      stages=stages, resync=resync)
     return t, batch, raw
 
 
@@ -241,6 +242,18 @@ def entity_cdc_job(spark: SparkSession, base_dir: str, deny=None) -> DataFrame:
     return batch.offers_with_certification()
 
 
+def forced_resync_job(spark: SparkSession, base_dir: str, deny=None,
+                      as_of: dt.datetime | None = None) -> DataFrame:
+    """Bring shops and offers in line with resent feeds; the final offers.
+
+    The last message received for an id counts, and it is written even when
+    only its version is new.
+    """
+    t, batch, raw = _batch(spark, base_dir, "forced_resync", deny=deny, as_of=as_of, resync=True)
+    _finish(t, batch, raw)
+    return batch.offers_with_certification()
+
+
 def cdc_price_events_job(spark: SparkSession, base_dir: str, deny=None) -> DataFrame:
     """The price events one batch of all four feeds emits, tagged by stage."""
     t, batch, raw = _batch(spark, base_dir, "cdc_price_events", deny=deny)

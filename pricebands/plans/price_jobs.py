@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebands.config import HISTORY_DAYS, VALIDATION_LIMIT, VALIDATION_PCT
+from pricebands.config import HISTORY_DAYS, SNAPSHOT_END, VALIDATION_LIMIT, VALIDATION_PCT
 from pricebands.operators import history as hist
 from pricebands.operators.ranges import (PRODUCT_PRICE_RANGES_SQL, price_documents,
-                                         product_price_ranges, products_without_all_offers)
+                                         price_drops, product_price_ranges, products_without_all_offers)
 from pricebands.plans.context import Tables, utc_midnight
 from pricebands.schemas import PRICE_COLUMNS
 from pricebands.sources.sinks import pack_documents, read_event_log, write_event_log
@@ -176,15 +176,26 @@ def validation_job(spark: SparkSession, base_dir: str, day: dt.date | None = Non
 
 
 def price_documents_job(spark: SparkSession, base_dir: str, day: dt.date | None = None,
-                        as_of: dt.datetime | None = None) -> DataFrame:
+                        as_of: dt.datetime = SNAPSHOT_END) -> DataFrame:
     """One price document per product with an ALL_OFFERS row on the day."""
     t = Tables(spark, base_dir, "price_documents")
     day = day or t.last_day
-    as_of = as_of or t.snapshot_end
     rows = t.product_prices.where(F.col("day") == F.lit(day))
     return price_documents(rows, int(as_of.timestamp()))
 
 
+def price_drops_job(spark: SparkSession, base_dir: str,
+                    as_of: dt.datetime = SNAPSHOT_END) -> DataFrame:
+    """Publish every product's current ranges with their drops below the base prices."""
+    t = Tables(spark, base_dir, "price_drops")
+    offers = t.workspace.write(t.current_offers(), "offers")
+    docs = t.workspace.write(
+        price_documents(price_drops(offers, t.shops, t.base_prices), int(as_of.timestamp()),
+                        price_drop=F.col("price_drop")), "documents")
+    t.workspace.write(pack_documents(docs), "outbox")
+    return docs
+
+
 def publish_price_documents_job(spark: SparkSession, base_dir: str,
                                 day: dt.date | None = None) -> DataFrame:
     """Publish the documents of the products named in the price event log."""

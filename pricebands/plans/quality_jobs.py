@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebands.config import POPULATION_TTL_HOURS
+from pricebands.config import POPULATION_TTL_HOURS, SNAPSHOT_END
 from pricebands.operators import quality
 from pricebands.operators.offers import CURRENT_OFFERS_SQL
 from pricebands.plans.context import Tables
@@ -21,11 +21,10 @@ def unpopulated_offers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unpopulated_offers(t.current_offers())
 
 
-def expire_unpopulated_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+def expire_unpopulated_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = SNAPSHOT_END,
                            ttl: dt.timedelta = dt.timedelta(hours=POPULATION_TTL_HOURS)) -> DataFrame:
     """Give up on flags never received for offers older than the time to live."""
     t = Tables(spark, base_dir, "expire_unpopulated")
-    as_of = as_of or t.snapshot_end
     marked = t.workspace.write(quality.expire_unpopulated(t.current_offers(), as_of, ttl), "marked")
     t.workspace.write(marked.select(OFFER_COLUMNS), "offers")
     return marked.where("expired_now").select("id", "availability_version", "buyable_version")
@@ -39,7 +38,7 @@ def resend_request_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return outbox.select("entity", "ids", "size")
 
 
-def population_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+def population_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = SNAPSHOT_END,
                    ttl: dt.timedelta = dt.timedelta(hours=POPULATION_TTL_HOURS)) -> DataFrame:
     """Request missing flags again and give up on the expired ones.
 
@@ -48,7 +47,6 @@ def population_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None
     versions set to 0, the resend requests, and counts per entity.
     """
     t = Tables(spark, base_dir, "population_job")
-    as_of = as_of or t.snapshot_end
     offers = t.workspace.write(t.current_offers(), "snapshot")
     missing = quality.unpopulated_offers(offers)
     expired_at = F.lit(as_of - ttl)

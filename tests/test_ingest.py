@@ -137,3 +137,24 @@ def test_certification_gain_emits_events_for_in_stock_offers(spark):
     events = batch.stage_events().where(F.col("stage") == "shop").collect()
     assert sorted((e["type"], e["action"]) for e in events) == [
         ("IN_STOCK_CERTIFIED", "upsert")] * 2
+
+
+def test_resync_writes_the_last_message_even_when_nothing_differs(spark):
+    stored = [stored_offer(n, version=5, price="249.90") for n in (1, 2, 3)]
+    rows = [("offer", offer_msg(1, 9)),   # overtaken by a later, older message
+            ("offer", offer_msg(1, 6)),   # nothing differs, but the version is new
+            ("offer", offer_msg(2, 4)),   # stale
+            ("availability", stock_msg(3, 8)), ("availability", stock_msg(3, 9))]
+    ws = Workspace(spark, new_run_dir(spark, "test_resync"))
+    shops = spark.createDataFrame([], SHOPS)
+
+    def applied(resync):
+        batch = run_batch(ws, feed(spark, rows), shops, spark.createDataFrame(stored, OFFERS),
+                          as_of=T0, prefix=f"{resync}/", resync=resync)
+        return {r.id: r for r in batch.offers.collect()}
+
+    forced = applied(True)
+    assert [forced[uid(n)].version for n in (1, 2, 3)] == [6, 5, 5]
+    assert forced[uid(1)].updated_at == T0 and forced[uid(2)].updated_at < T0
+    assert (forced[uid(3)].in_stock, forced[uid(3)].availability_version) == (True, 9)
+    assert applied(False)[uid(1)].version == 5
