@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pricebands.llm.pieces import distinct_pieces, flattened, gather, slices
+from pricebands.llm.pieces import distinct_pieces, gather, packed, slices, unpacked
 
 # How texts are cut before merging; no merge crosses these matches.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -116,27 +116,28 @@ class Encoder:
         self.ranks = ranks
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def piece(self, piece: bytes) -> list[int]:
-        ids: list[int] = []
+    def piece(self, piece: bytes) -> bytes:
+        """The packed ids of a piece of text."""
+        ids = []
         for word in self.split(piece.decode()):
             found = self.known.get(word)
             if found is None:
-                found = merge(word.encode(), self.ranks, self.queue)
+                found = packed(merge(word.encode(), self.ranks, self.queue))
                 if len(word) < 64:
                     if len(self.known) >= REMEMBERED:
                         self.known.clear()
                     self.known[word] = found
-            ids += found
-        return ids
+            ids.append(found)
+        return b"".join(ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as a list."""
         lists = []
         for part in slices(texts):
             codes, starts, pieces = distinct_pieces(part)
-            flat, offsets = flattened([self.piece(piece) for piece in pieces], np.int32)
+            flat, offsets = unpacked([self.piece(piece) for piece in pieces])
             ids, begins = gather(flat, offsets, codes)
             lists.append(pa.LargeListArray.from_arrays(begins[starts], ids))
         return pa.concat_arrays(lists).cast(pa.list_(pa.int32()))

@@ -6,6 +6,7 @@ array operations and looked up by code, and only distinct ones reach Python.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,9 +84,13 @@ def gather(flat: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np
     return flat[index], begins
 
 
-def flattened(lists: list, kind) -> tuple[np.ndarray, np.ndarray]:
-    """All items of lists in one array, and where each list begins."""
-    offsets = np.zeros(len(lists) + 1, np.int64)
-    np.cumsum([len(one) for one in lists], out=offsets[1:])
-    flat = np.fromiter((item for one in lists for item in one), kind, offsets[-1])
-    return flat, offsets
+def packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers, which take a fraction of a list's memory."""
+    return array("i", ids).tobytes()
+
+
+def unpacked(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all packed parts in one array, and where each part begins."""
+    offsets = np.zeros(len(parts) + 1, np.int64)
+    np.cumsum([len(one) for one in parts], out=offsets[1:])
+    return np.frombuffer(b"".join(parts), np.int32), offsets // 4

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricebands.llm.pieces import distinct_pieces, flattened, gather, slices
+from pricebands.llm.pieces import distinct_pieces, gather, packed, slices, unpacked
 
 SEGMENT_TOKENS = 1 << 22
 BLOCK_BYTES = 64
@@ -136,7 +136,7 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end_id = end_id
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text with the end id; special tokens are ordinary text."""
@@ -151,8 +151,8 @@ class WordEncoder:
                 some = new[start:start + AT_ONCE]
                 found = self.tokenizer.encode_batch_fast([piece.decode() for piece in some],
                                                          add_special_tokens=False)
-                self.known.update(zip(some, [one.ids for one in found]))
-            flat, offsets = flattened([self.known[piece] for piece in pieces], np.uint32)
+                self.known.update(zip(some, [packed(one.ids) for one in found]))
+            flat, offsets = unpacked([self.known[piece] for piece in pieces])
             ids, begins = gather(flat, offsets, codes)
             ends = begins[starts]
             ids = np.insert(ids, ends[1:], self.end_id)
