@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebands.llm import (byte_pairs, decontaminate, line_dedup, near_duplicates, passages,
-                            personal_data, quality, sharding, token_files, url_rules)
+                            personal_data, quality, sharding, token_files, url_rules,
+                            vector_join)
 from pricebands.llm.scratch import Scratch
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -137,3 +138,9 @@ def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.assign_shards(docs, Scratch(spark, "sharding"), SHARDS)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def similar_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector."""
+    return vector_join.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"),
+                                       Scratch(spark, "similar_vectors"))
