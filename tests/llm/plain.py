@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -99,3 +100,55 @@ def near_duplicates(docs: dict[int, str | None], similarity=0.8) -> dict[int, in
                 a, b = sorted((root(name), root(other)))
                 label[b] = a
     return {name: root(name) for name in docs}
+
+
+def periodic_runs(words: list[str], least=12) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, by start and period"""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        while start < len(words) - period:
+            end = start
+            while end < len(words) - period and words[end] == words[end + period]:
+                end += 1
+            if end - start >= max(period, least - period):
+                found.setdefault((start, end + period), period)
+            start = end + 1
+    return sorted((start, end - start, period) for (start, end), period in found.items())
+
+
+def prefix_tree(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of the tree of conversations, whose turns are (role, text)"""
+    members, children = defaultdict(list), defaultdict(list)
+    for name, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(name)
+    for node in members:
+        if node:
+            children[node[:-1]].append(node)
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = sum(leaves[child] for child in children[node]) or 1
+        saved[node] = ((len(members[node]) - 1) * len(node[-1][1] if node else "")
+                       + sum(saved[child] for child in children[node]))
+    return [(min(names), len(node), min(members[node[:-1]]) if node else None, len(names),
+             len(children[node]), leaves[node], saved[node],
+             sha256(",".join(str(name) for name in sorted(names)
+                             if len(conversations[name]) == len(node))))
+            for node, names in members.items()]
+
+
+def vector_links(vectors: list[tuple[int, list | None]], similarity=0.9) -> list[tuple]:
+    """(vec_id, n_links, component_id, kept) of every row; ids must differ"""
+    def usable(vector):
+        return vector and all(x is not None and math.isfinite(x) for x in vector) and any(vector)
+
+    def cosine(a, b):
+        return math.sumprod(a, b) / math.sqrt(math.sumprod(a, a) * math.sumprod(b, b))
+
+    links = {name: [other for other, b in vectors if other != name and usable(a) and usable(b)
+                    and len(a) == len(b) and cosine(a, b) >= similarity] for name, a in vectors}
+    label = {name: name for name, _ in vectors}
+    for _ in vectors:
+        label = {name: min([label[name], *[label[other] for other in links[name]]]) for name in label}
+    return [(name, len(links[name]), label[name], name == label[name]) for name, _ in vectors]
