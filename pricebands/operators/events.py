@@ -4,7 +4,8 @@ Every event names a product, a price type and an action (upsert or delete),
 with a price, an old price (only on offer updates) and the offer's country
 and currency. They are computed from the judged frames of
 ``pricebands.operators.merge``: only rows a message touched are read. Judged
-frames of several batches have a ``batch`` column, which the events keep.
+frames of several batches have a ``batch`` column, which the events keep, as
+they do ``cause``, the message behind each event, where a frame names it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pricebands.config import ALL_OFFERS, IN_STOCK, IN_STOCK_CERTIFIED, MARKETPL
 from pricebands.operators.offers import price_types_column, with_certification
 from pricebands.schemas import MONEY
 
+CARRIED = ("batch", "cause")
 EVENT_COLUMNS = ["id", "type", "action", "product_id", "price", "old_price",
                  "country_code", "currency_code"]
 
@@ -27,7 +29,7 @@ def _events(rows: DataFrame, type_: Column, action: Column, product="product_id"
         return (F.lit(None) if name is None else F.col(name)).cast(MONEY)
 
     return rows.select(
-        *[c for c in ("batch",) if c in rows.columns], *keep, "id", type_.alias("type"),
+        *[c for c in CARRIED if c in rows.columns], *keep, "id", type_.alias("type"),
         action.alias("action"), F.col(product).alias("product_id"), money(price).alias("price"),
         money(old_price).alias("old_price"), F.col(f"{place}country_code").alias("country_code"),
         F.col(f"{place}currency_code").alias("currency_code"))
@@ -107,7 +109,7 @@ def shop_certification_events(shops_judged: DataFrame, offers: DataFrame) -> Dat
     before = F.coalesce(F.col("b.certified"), F.lit(False))
     after = F.col("present") & F.coalesce(F.col("certified"), F.lit(False))
     flipped = shops_judged.where(F.col("touched") & (before != after)).select(
-        *[c for c in ("batch",) if c in shops_judged.columns], F.col("id").alias("_shop"),
+        *[c for c in CARRIED if c in shops_judged.columns], F.col("id").alias("_shop"),
         F.when(after, F.lit("upsert")).otherwise(F.lit("delete")).alias("_action"))
     match = F.col("shop_id") == F.col("_shop")
     if "since" in offers.columns:

@@ -147,23 +147,32 @@ def stage_events(shops_judged: DataFrame | None, offers_judged: DataFrame | None
     """The price events of the judged frames, tagged with their stage.
 
     ``shops`` is the table after the shop stage. For several batches at once,
-    ``offers_before`` and ``shops`` are the versions of the tables.
+    ``offers_before`` and ``shops`` are the versions of the tables. ``cause``
+    tells whether the message behind an event was a delete, and its seq.
     """
+    def caused(judged: DataFrame, entity: str) -> DataFrame:
+        return judged.withColumn("cause", F.struct(
+            F.coalesce(F.col(VERDICT_COLUMNS[entity]) == "deleted", F.lit(False)).alias("deletes"),
+            F.col(SEQ_COLUMNS[entity]).alias("message")))
+
     parts = []
     if shops_judged is not None and SHOP in stages:
-        parts.append(ev.shop_certification_events(shops_judged, offers_before)
+        parts.append(ev.shop_certification_events(caused(shops_judged, SHOP), offers_before)
                      .drop("shop_id").withColumn("stage", F.lit(SHOP)))
     if offers_judged is not None:
-        j = offers_judged.where("touched")
+        touched = offers_judged.where("touched")
         if OFFER in stages:
+            j = caused(touched, OFFER)
             offer_events = (ev.offer_insert_events(j)
                             .unionByName(ev.offer_update_events(j, shops))
                             .unionByName(ev.offer_delete_events(j, shops)))
             parts.append(offer_events.withColumn("stage", F.lit(OFFER)))
         if AVAILABILITY in stages:
-            parts.append(ev.availability_events(j, shops).withColumn("stage", F.lit(AVAILABILITY)))
+            parts.append(ev.availability_events(caused(touched, AVAILABILITY), shops)
+                         .withColumn("stage", F.lit(AVAILABILITY)))
         if BUYABLE in stages:
-            parts.append(ev.buyable_events(j).withColumn("stage", F.lit(BUYABLE)))
+            parts.append(ev.buyable_events(caused(touched, BUYABLE))
+                         .withColumn("stage", F.lit(BUYABLE)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -45,18 +45,19 @@ def pack_documents(docs: DataFrame, size: int = DOCUMENTS_PER_MESSAGE,
 
 
 def pack_resend_requests(ids: DataFrame, size: int = IDS_PER_RESEND_REQUEST,
-                         shards: int | None = None) -> DataFrame:
+                         shards: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Resend requests of at most ``size`` sorted offer ids per entity.
 
-    ``ids`` has (entity, id). Returns (entity, ids, size, routing_key,
+    ``ids`` has (entity, id) and the columns of ``by``, which a message never
+    mixes and the result keeps. Returns (entity, ids, size, routing_key,
     message) where message is the JSON body ``{"ids": [...], "entity": e}``.
     """
-    chunks = _chunked(ids.select("entity", "id"), ["entity"], "id", size,
+    chunks = _chunked(ids.select(*by, "entity", "id"), [*by, "entity"], "id", size,
                       _shards(ids.sparkSession, shards))
-    packed = (chunks.groupBy("entity", "_shard", "_chunk")
+    packed = (chunks.groupBy(*by, "entity", "_shard", "_chunk")
               .agg(F.sort_array(F.collect_list("id")).alias("ids")))
     return packed.select(
-        "entity", "ids", F.size("ids").alias("size"),
+        *by, "entity", "ids", F.size("ids").alias("size"),
         F.concat(F.lit("republish."), F.col("entity")).alias("routing_key"),
         F.to_json(F.struct("ids", "entity")).alias("message"))
 
