@@ -22,6 +22,7 @@ from pricebands.operators import events as ev
 from pricebands.operators.decode import compact_changes, decode_messages, deny_column
 from pricebands.operators.merge import judge_offers, judge_shops
 from pricebands.operators.offers import offers_with_shop
+from pricebands.operators.replay import fold_offers, fold_shops
 from pricebands.schemas import OFFER_COLUMNS, SHOP_COLUMNS
 from pricebands.sources.tables import Workspace
 
@@ -54,6 +55,22 @@ def winners_of(messages: DataFrame, order: tuple[str, str] = ("version", "seq"))
     return compact_changes(kept, order=order)
 
 
+def apply_batches(ws: Workspace, messages: DataFrame, times: DataFrame, shops: DataFrame,
+                  offers: DataFrame, name: str = "", ttl: dt.timedelta | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Apply decoded messages of several batches in one pass; the folded shops and offers.
+
+    ``times`` are the ``batch_times`` of the messages. Writes the winning
+    messages, the quarantine and the folded tables, each in a folder ``name``.
+    """
+    allowed = messages.where(F.col("reason").isNull() & ~F.col("denied")).drop("denied")
+    winners = ws.write(compact_changes(allowed, batch_keys=("batch",)).join(times, "batch"),
+                       f"winners{name}")
+    ws.write(rejected(messages, winners), f"quarantine{name}")
+    return (ws.write(fold_shops(shops, winners), f"folded_shops{name}"),
+            ws.write(fold_offers(offers, winners, ttl), f"folded_offers{name}"))
+
+
 def latest_received(messages: DataFrame) -> dict[str, dt.datetime]:
     """Greatest received_at per entity (four values, read with one aggregate)."""
     from pricebands.plans.context import from_micros

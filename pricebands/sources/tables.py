@@ -194,6 +194,21 @@ class PriceHistory:
         self.overrides[day] = path
         self.dropped.discard(day)
 
+    def write_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+        """Make ``rows`` the rows of all ``days``, in one write."""
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        (rows.sortWithinPartitions("day", "product_id", "price_type")
+         .write.mode("overwrite").partitionBy("day").parquet(path))
+        self.ws._owned.add(path)
+        for day in days:
+            folder = f"{path}/day={day.isoformat()}"
+            if path_exists(self.ws.spark, folder):
+                self.overrides[day] = folder
+                self.dropped.discard(day)
+            else:  # a day without rows
+                self.overrides.pop(day, None)
+                self.dropped.add(day)
+
     def drop_day(self, day: dt.date) -> None:
         """Hide a day; its folder is removed when this run wrote it."""
         path = self.overrides.pop(day, None)
