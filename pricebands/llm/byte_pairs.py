@@ -24,13 +24,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pricebands.llm.pieces import distinct_pieces, gather, packed, slices, unpacked
+from pricebands.llm.pieces import Lexicon, distinct_pieces, gather, packed, shared_lexicon, slices
 
 # How texts are cut before merging; no merge crosses these matches.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Most encoded words that one Python process remembers.
-REMEMBERED = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -107,37 +105,25 @@ def merge(word: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
 
 
 class Encoder:
-    """Encodes batches of texts and remembers the words it has met.
-
-    A Python process keeps the encoder it was sent, with its words, for later tasks.
-    """
+    """Encodes pieces of text word by word."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, bytes] = {}
-
-    def piece(self, piece: bytes) -> bytes:
-        """The packed ids of a piece of text."""
-        ids = []
-        for word in self.split(piece.decode()):
-            found = self.known.get(word)
-            if found is None:
-                found = packed(merge(word.encode(), self.ranks, self.queue))
-                if len(word) < 64:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = found
-            ids.append(found)
-        return b"".join(ids)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
+
+    def packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece."""
+        ranks, queue = self.ranks, self.queue
+        return [packed([token for word in self.split(piece.decode())
+                        for token in merge(word.encode(), ranks, queue)]) for piece in pieces]
+
+    def encode(self, texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         """The ids of each text as a list."""
         lists = []
         for part in slices(texts):
             codes, starts, pieces = distinct_pieces(part)
-            flat, offsets = unpacked([self.piece(piece) for piece in pieces])
+            flat, offsets = lexicon.ids(pieces, self.packed_ids)
             ids, begins = gather(flat, offsets, codes)
             lists.append(pa.LargeListArray.from_arrays(begins[starts], ids))
         return pa.concat_arrays(lists).cast(pa.list_(pa.int32()))
@@ -147,15 +133,19 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text",
            ids: str = "token_ids") -> DataFrame:
     """docs with the ids of each whole text as an integer array.
 
-    The ranks are read here and sent to the executors once.
+    The ranks are read here and sent to the executors once, as are the ids of
+    frequent words. docs is read twice, first to find these words.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks_file)))
+    context = docs.sparkSession.sparkContext
+    encoder = context.broadcast(Encoder(read_ranks(ranks_file)))
+    lexicon = context.broadcast(
+        shared_lexicon(docs, text, lambda pieces: encoder.value.packed_ids(pieces)))
     schema = T.StructType([*[f for f in docs.schema.fields if f.name != ids],
                            T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = encoder.value.encode(batch.column(text))
+            found = encoder.value.encode(batch.column(text), lexicon.value)
             kept = [name for name in batch.schema.names if name != ids]
             yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in kept], found],
                                              [*kept, ids])

@@ -25,12 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricebands.llm.pieces import distinct_pieces, gather, packed, slices, unpacked
+from pricebands.llm.pieces import Lexicon, distinct_pieces, gather, packed, shared_lexicon, slices
 
 SEGMENT_TOKENS = 1 << 22
 BLOCK_BYTES = 64
-# Most encoded words that one Python process remembers.
-REMEMBERED = 600_000
 # Words per call of the tokenizer, whose results take a kilobyte each.
 AT_ONCE = 10_000
 SEGMENT = """part int, segment int, part_start bigint, doc_ids array<bigint>, doc_ends array<bigint>,
@@ -130,29 +128,27 @@ class WordEncoder:
     """Encodes batches of texts; for tokenizers that drop white space.
 
     Their words don't depend on each other, so each distinct one is encoded once.
-    A Python process keeps the encoder it was sent, with its words, for later tasks.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end_id = end_id
-        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text with the end id; special tokens are ordinary text."""
+    def packed_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece; special tokens are ordinary text."""
         self.tokenizer.encode_special_tokens = True  # not kept when the encoder is sent
+        found = []
+        for start in range(0, len(pieces), AT_ONCE):
+            some = self.tokenizer.encode_batch_fast(
+                [piece.decode() for piece in pieces[start:start + AT_ONCE]], add_special_tokens=False)
+            found += [packed(one.ids) for one in some]
+        return found
+
+    def encode(self, texts: pa.Array, lexicon: Lexicon) -> Iterator[np.ndarray]:
+        """The ids of each text with the end id."""
         for part in slices(texts):
             codes, starts, pieces = distinct_pieces(part)
-            new = [piece for piece in pieces if piece not in self.known]
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = pieces
-            for start in range(0, len(new), AT_ONCE):
-                some = new[start:start + AT_ONCE]
-                found = self.tokenizer.encode_batch_fast([piece.decode() for piece in some],
-                                                         add_special_tokens=False)
-                self.known.update(zip(some, [packed(one.ids) for one in found]))
-            flat, offsets = unpacked([self.known[piece] for piece in pieces])
+            flat, offsets = lexicon.ids(pieces, self.packed_ids)
             ids, begins = gather(flat, offsets, codes)
             ends = begins[starts]
             ids = np.insert(ids, ends[1:], self.end_id)
@@ -162,10 +158,15 @@ class WordEncoder:
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                       text: str = "text", doc_id: str = "doc_id") -> None:
-    """Encode every whole text and write the segments to a new folder."""
+    """Encode every whole text and write the segments to a new folder.
+
+    docs is read twice, first to find the frequent words.
+    """
     word_encoder = WordEncoder(tokenizer_file, end_id)
     bits = max(word_encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
     encoder = docs.sparkSession.sparkContext.broadcast(word_encoder)
+    lexicon = docs.sparkSession.sparkContext.broadcast(
+        shared_lexicon(docs, text, lambda pieces: encoder.value.packed_ids(pieces)))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, start = TaskContext.get().partitionId(), 0, 0
@@ -183,7 +184,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 "ranks": [[ranks.tobytes() for ranks in matrix.ranks]]})
 
         for batch in batches:
-            for name, one in zip(batch.column(0).to_pylist(), encoder.value.encode(batch.column(1))):
+            encoded = encoder.value.encode(batch.column(1), lexicon.value)
+            for name, one in zip(batch.column(0).to_pylist(), encoded):
                 if parts and size + len(one) > SEGMENT_TOKENS:
                     yield packed()
                     names, parts, number, start, size = [], [], number + 1, start + size, 0
