@@ -129,54 +129,87 @@ class Encoder:
         return pa.concat_arrays(lists).cast(pa.list_(pa.int32()))
 
 
-def encode(docs: DataFrame, ranks_file: str, text: str = "text",
-           ids: str = "token_ids") -> DataFrame:
+class Decoder:
+    """The bytes of all tokens in one array."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.offsets = np.zeros(len(tokens) + 1, np.int64)
+        np.cumsum([len(token) for token in tokens], out=self.offsets[1:])
+        self.flat = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, column: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        codes, starts = list_values(column)
+        content, begins = gather(self.flat, self.offsets, codes)
+        return pa.Array.from_buffers(pa.large_binary(), len(column), [
+            None, pa.py_buffer(begins[starts]), pa.py_buffer(content)]).cast(pa.binary())
+
+
+def _with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    kept = [name for name in batch.schema.names if name not in columns]
+    return pa.RecordBatch.from_arrays([*[batch.column(name) for name in kept], *columns.values()],
+                                      [*kept, *columns])
+
+
+def _schema(docs: DataFrame, columns: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([*[f for f in docs.schema.fields if f.name not in columns],
+                         *[T.StructField(name, kind) for name, kind in columns.items()]])
+
+
+def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "token_ids",
+           decoded: str | None = None, packed_ids: bool = False) -> DataFrame:
     """docs with the ids of each whole text as an integer array.
 
+    With packed_ids, they are bytes instead, little-endian 32-bit integers. decoded
+    names a column for the bytes that the ids stand for, decoded in the same pass.
+
     The ranks are read here and sent to the executors once, as are the ids of
     frequent words. docs is read twice, first to find these words.
     """
     context = docs.sparkSession.sparkContext
-    encoder = context.broadcast(Encoder(read_ranks(ranks_file)))
+    ranks = read_ranks(ranks_file)
+    encoder = context.broadcast(Encoder(ranks))
     lexicon = context.broadcast(
         shared_lexicon(docs, text, lambda pieces: encoder.value.packed_ids(pieces)))
-    schema = T.StructType([*[f for f in docs.schema.fields if f.name != ids],
-                           T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    decoder = context.broadcast(Decoder(ranks)) if decoded else None
+    columns = {ids: T.BinaryType() if packed_ids else T.ArrayType(T.IntegerType()),
+               **({decoded: T.BinaryType()} if decoded else {})}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = encoder.value.encode(batch.column(text), lexicon.value)
-            kept = [name for name in batch.schema.names if name != ids]
-            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in kept], found],
-                                             [*kept, ids])
+            done = 0
+            for part in slices(batch.column(text)):
+                rows = batch.slice(done, len(part))
+                done += len(part)
+                found = encoder.value.encode(part, lexicon.value)
+                new = {ids: as_bytes(found) if packed_ids else found}
+                if decoded:
+                    new[decoded] = decoder.value.decode(found)
+                yield _with_columns(rows, new)
 
-    return docs.mapInArrow(encoded, schema)
+    return docs.mapInArrow(encoded, _schema(docs, columns))
 
 
 def decode(docs: DataFrame, ranks_file: str, ids: str = "token_ids",
            decoded: str = "decoded") -> DataFrame:
     """docs with the bytes that each array of ids stands for."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
-    schema = T.StructType([*[f for f in docs.schema.fields if f.name != decoded],
-                           T.StructField(decoded, T.BinaryType())])
+    decoder = docs.sparkSession.sparkContext.broadcast(Decoder(read_ranks(ranks_file)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks.value.values()) + 1)
-        for token, rank in ranks.value.items():
-            tokens[rank] = token
-        offsets = np.zeros(len(tokens) + 1, np.int64)
-        np.cumsum([len(token) for token in tokens], out=offsets[1:])
-        flat = np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
-            codes, starts = list_values(batch.column(ids))
-            content, begins = gather(flat, offsets, codes)
-            column = pa.Array.from_buffers(pa.large_binary(), len(batch), [
-                None, pa.py_buffer(begins[starts]), pa.py_buffer(content)]).cast(pa.binary())
-            kept = [name for name in batch.schema.names if name != decoded]
-            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in kept], column],
-                                             [*kept, decoded])
-
-    return docs.mapInArrow(read, schema)
+            yield _with_columns(batch, {decoded: decoder.value.decode(batch.column(ids))})
+
+    return docs.mapInArrow(read, _schema(docs, {decoded: T.BinaryType()}))
+
+
+def as_bytes(column: pa.Array) -> pa.Array:
+    """Lists of ids as little-endian 32-bit integers."""
+    values, starts = list_values(column)
+    return pa.Array.from_buffers(pa.large_binary(), len(column), [
+        None, pa.py_buffer(4 * starts), pa.py_buffer(values.astype("<i4"))]).cast(pa.binary())
 
 
 def list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,12 +6,10 @@ spans would make a result large, the job returns digests of them.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +55,12 @@ def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded and decoded again, as digests of ids and bytes."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode(documents(spark, folder).select("doc_id", "text"), ranks)
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts = byte_pairs.list_values(batch.column("token_ids"))
-            data = memoryview(ids.astype("<u4").tobytes())
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_tokens": np.diff(starts),
-                "ids_sha256": [hashlib.sha256(data[4 * a:4 * b]).hexdigest()
-                               for a, b in zip(starts, starts[1:])],
-                "decoded_sha256": [hashlib.sha256(one.as_buffer()).hexdigest()
-                                   for one in batch.column("decoded")]})
-
-    return byte_pairs.decode(encoded.drop("text"), ranks).mapInArrow(
-        digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    coded = byte_pairs.encode(documents(spark, folder).select("doc_id", "text"),
+                              tokenizer_file("byte_bpe_multi_50k.tiktoken"), decoded="decoded",
+                              packed_ids=True)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_files_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[pa.Array]:
     """Neighbouring texts of at most so many bytes together, or one longer text.
 
     Work on a slice takes several times its size in memory.
