@@ -94,3 +94,22 @@ def products_without_all_offers(day_rows: DataFrame, by: tuple[str, ...] = ()) -
     return (day_rows.groupBy(*by, "product_id")
             .agg(F.count_if(F.col("price_type") == ALL_OFFERS).alias("n_all"))
             .where(F.col("n_all") == 0).select(*by, "product_id"))
+
+
+def document_changes(held: DataFrame, right: DataFrame) -> DataFrame:
+    """What turns the documents that subscribers hold into the right ones.
+
+    New and differing documents are sent whole. A product without a right
+    document gets action 'delete' and no prices. The version is not compared.
+    """
+    content = ["country_code", "currency_code", "prices"]
+    sides = [docs.select("product_id", F.struct(*content, "version").alias(name))
+             for docs, name in ((right, "right"), (held, "held"))]
+    gone = F.col("right").isNull()
+    differs = ~F.struct(*[f"right.{c}" for c in content]).eqNullSafe(F.struct(*[f"held.{c}" for c in content]))
+    none = F.slice("held.prices", 1, 0)
+    return (sides[0].join(sides[1], "product_id", "full").where(gone | F.col("held").isNull() | differs)
+            .select("product_id", *[F.coalesce(f"right.{c}", f"held.{c}").alias(c) for c in content[:2]],
+                    F.when(gone, none).otherwise(F.col("right.prices")).alias("prices"),
+                    (F.when(gone, F.col("held.version")).otherwise(F.col("right.version"))).alias("version"),
+                    F.when(gone, F.lit("delete")).otherwise(F.lit("update")).alias("action")))
