@@ -13,6 +13,7 @@ from pricebands.operators.ranges import (PRODUCT_PRICE_RANGES_SQL, price_documen
                                          price_drops, product_price_ranges, products_without_all_offers)
 from pricebands.plans.context import Tables, utc_midnight
 from pricebands.schemas import PRICE_COLUMNS
+from pricebands.sources.day_periods import PeriodHistory
 from pricebands.sources.sinks import pack_documents, read_event_log, write_event_log
 from pricebands.sources.tables import PriceHistory
 
@@ -113,6 +114,12 @@ def day_rollover_job(spark: SparkSession, base_dir: str, new_day: dt.date | None
     return history.read()
 
 
+def history_periods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price history rewritten as one row per range and run of days on which it held."""
+    t = Tables(spark, base_dir, "history_periods")
+    return PeriodHistory.of(t.workspace, t.product_prices).periods()
+
+
 def rebuild_day(history: PriceHistory, ranges: DataFrame, day: dt.date,
                 as_of: dt.datetime) -> None:
     """Replace one day with freshly computed ranges.
