@@ -158,3 +158,15 @@ def test_resync_writes_the_last_message_even_when_nothing_differs(spark):
     assert forced[uid(1)].updated_at == T0 and forced[uid(2)].updated_at < T0
     assert (forced[uid(3)].in_stock, forced[uid(3)].availability_version) == (True, 9)
     assert applied(False)[uid(1)].version == 5
+
+
+def test_filters_on_decoded_columns_do_not_repeat_the_decoding(spark, capsys):
+    decoded = decode_messages(feed(spark, [("offer", offer_msg(1, 1)), ("buyable", "no json")]))
+
+    def steps(df) -> int:
+        df.explain()
+        return capsys.readouterr().out.count("variant_get(")
+
+    upserts = decoded.where("reason is null and action != 'delete' and valid").select("seq", "valid")
+    assert [tuple(row) for row in upserts.collect()] == [(0, True)]
+    assert 0 < steps(upserts) <= steps(decoded)
