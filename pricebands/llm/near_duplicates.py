@@ -15,8 +15,8 @@ The other is chosen at random, in each bucket anew. A sketch of one bit a regist
 travels with each member and rules out most pairs before any text is moved. Members
 of a bucket that are still apart then are dealt anew by longer bands of new registers.
 Those tell texts apart that share much, but too little, so similar ones meet in small
-buckets. In every step, two texts at the threshold share a bucket with a
-probability of 99 % or more, and the work grows with the number of texts.
+buckets. Members that even the last step leaves apart are compared pair by pair. In
+every step, two texts at the threshold share a bucket with a probability of 99 % or more.
 
 Case is ignored. Texts with the same words are one text with one signature.
 Null and blank texts have no words and are alone in their class, as are
@@ -41,6 +41,8 @@ BANDS, ROWS = 26, 5
 FINER = ((28, 8), (65, 12))
 # Registers in a sketch, and the standard deviations by which similar texts may fall short.
 SKETCH_BITS, SLACK = 128, 3.5
+# Members of a bucket that are compared with each other in one group.
+BLOCK = 500
 DEALT = "bands array<bigint>, sketch array<bigint>"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,13 +157,16 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch, similarity: float
     classes = components(scratch.keep(_verified(_ordered(closest), texts, similarity)), scratch)
     classes = _further(pairs, classes, texts, similarity, scratch)
     for finer in FINER:
-        apart = _apart(crowded, leaders, classes)
+        apart = _unmet(crowded, leaders, classes).select("node").distinct()
         crowded = _crowded(texts.join(apart, "node").select(
             "node", dealt(F.col("runs"), *finer).alias("dealt")).select("node", "dealt.*"), scratch)
         if crowded.isEmpty():
             break
         leaders, pairs = _with_leaders(crowded, similarity, scratch)
         classes = _further(pairs, classes, texts, similarity, scratch)
+    else:
+        rest = _all_pairs(_unmet(crowded, leaders, classes), similarity)
+        classes = _further(rest, classes, texts, similarity, scratch)
 
     known = scratch.keep(groups.join(classes, "node", "left").select(
         "content", F.col("node").alias("same_text_id"),
@@ -224,19 +229,40 @@ def _further(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
         .unionAll(joined.join(classes, "node", "left_anti").select("node", "component")))
 
 
-def _apart(crowded: DataFrame, leaders: DataFrame, classes: DataFrame) -> DataFrame:
-    """The texts that lead no bucket of theirs whose members lie in different classes.
+def _unmet(crowded: DataFrame, leaders: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members that do not lead their bucket, where these lie in different classes.
 
     Up to three members have all met.
     """
     unled = (crowded.where("n_members > 3").join(leaders, "bucket")
              .where((F.col("node") != F.col("low.node")) & (F.col("node") != F.col("high.node"))))
     placed = unled.join(classes, "node", "left").select(
-        "node", "bucket", F.coalesce("component", "node").alias("component"))
+        "node", "bucket", "sketch", "n_members", F.coalesce("component", "node").alias("component"))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("least"),
                                           F.max("component").alias("greatest"))
              .where("least != greatest").select("bucket"))
-    return placed.join(mixed, "bucket", "left_semi").select("node").distinct()
+    return placed.join(mixed, "bucket", "left_semi")
+
+
+def _all_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """(node, other): all members of a bucket in different classes with like sketches.
+
+    A bucket is cut into blocks of about BLOCK members, and every two blocks meet
+    in a group of their own, so a large bucket is spread over many tasks.
+    """
+    blocks = F.ceil(F.col("n_members") / BLOCK)
+    cut = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "each", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+
+    def side(name: str, first: str, second: str) -> DataFrame:
+        return cut.where("block <= each" if name == "node" else "each <= block").select(
+            "bucket", F.col(first).alias("i"), F.col(second).alias("j"), F.col("node").alias(name),
+            F.col("sketch").alias(f"sketch_{name}"), F.col("component").alias(f"component_{name}"))
+
+    return (side("node", "block", "each").join(side("other", "each", "block"), ["bucket", "i", "j"])
+            .where("component_node != component_other and (i < j or node < other)")
+            .where(_alike(F.col("sketch_node"), F.col("sketch_other"), similarity))
+            .select("node", "other").distinct())
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

@@ -138,6 +138,21 @@ def test_copies_among_texts_that_share_much_but_too_little(spark, scratch):
     assert len(set(found.values())) == 80
 
 
+def test_members_that_meet_no_leader_are_compared_with_each_other(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FINER", ())
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    # Texts of different pairs share 78 % of their runs, those of a pair 83 %.
+    common = [f"common{k}" for k in range(150)]
+    texts = {}
+    for k in range(100):
+        own = [f"own{k}at{j}" for j in range(20)]
+        texts[k] = " ".join(common + own)
+        texts[100 + k] = " ".join(common + [f"new{w}" if j in (5, 10, 15) else w for j, w in enumerate(own)])
+    df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = by_id(near_duplicates.near_duplicate_classes(df, scratch), "class_id")
+    assert found == {k: (k % 100,) for k in texts}
+
+
 def test_signature_estimates_probability_jaccard():
     random = np.random.default_rng(2)
     elements = random.integers(0, 1 << 63, 300).astype(np.uint64)
@@ -208,8 +223,8 @@ def test_pipeline_refuses_ids_that_do_not_give_the_text_back(spark, docs, monkey
     kept = corpus_pipeline.encode_texts(spark, docs, "")
     assert "text" not in kept.columns and len(kept.collect()) == len(ODD_TEXTS)
     encode = byte_pairs.encode
-    monkeypatch.setattr(byte_pairs, "encode", lambda df, ranks: encode(df, ranks).withColumn(
-        "token_ids", F.reverse("token_ids")))
+    monkeypatch.setattr(byte_pairs, "encode", lambda df, ranks, decoded: byte_pairs.decode(
+        encode(df, ranks).withColumn("token_ids", F.reverse("token_ids")), ranks, decoded=decoded))
     with pytest.raises(Exception, match="do not decode"):
         corpus_pipeline.encode_texts(spark, docs, "").collect()
 
