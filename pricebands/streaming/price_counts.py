@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebands.config import IN_STOCK_CERTIFIED
-from pricebands.operators.offers import price_type_membership, price_types_column
+from pricebands.operators.offers import price_type_membership
 from pricebands.operators.replay import BEFORE_ALL, OPEN
 from pricebands.streaming.follower import Follower, Trigger
+from pricebands.streaming.ranges import price_type_versions
 
 KEY = ["product_id", "price_type"]
 LEVEL = [*KEY, "currency_code", "price"]
@@ -28,23 +28,14 @@ def price_counts(offers: DataFrame, shops: DataFrame) -> DataFrame:
 def count_changes(offers: DataFrame, shops: DataFrame) -> DataFrame:
     """What each batch adds to or takes from the counts: (batch, *LEVEL, change).
 
-    ``offers`` and ``shops`` are versions. An offer counts as in stock at a
-    certified shop while a version of both is in force. Only versions that
-    begin or end with a batch are shuffled.
+    ``offers`` and ``shops`` are versions. Only those that begin or end with a
+    batch are shuffled.
     """
-    own = offers.select("since", "until", "product_id", "currency_code", "price", F.explode(
-        price_types_column(F.col("in_stock"), F.col("buyable"), F.lit(False))).alias("price_type"))
-    certified = shops.where("certified").select(
-        F.col("id").alias("_shop"), F.col("since").alias("_since"), F.col("until").alias("_until"))
-    both = offers.where("in_stock").join(
-        certified, (F.col("shop_id") == F.col("_shop")) & (F.col("since") < F.col("_until"))
-        & (F.col("_since") < F.col("until")))
-    both = both.select(F.greatest("since", "_since").alias("since"), F.least("until", "_until").alias("until"),
-                       "product_id", "currency_code", "price", F.lit(IN_STOCK_CERTIFIED).alias("price_type"))
     ends = F.array(F.struct(F.col("since").alias("batch"), F.lit(1).alias("change")),
                    F.struct(F.col("until").alias("batch"), F.lit(-1).alias("change")))
-    return (own.unionByName(both).where((F.col("since") > BEFORE_ALL) | (F.col("until") < OPEN))
-            .select(*LEVEL, F.inline(ends))
+    return (price_type_versions(offers, shops, "product_id", "currency_code", "price")
+            .where((F.col("since") > BEFORE_ALL) | (F.col("until") < OPEN))
+            .withColumn("price_type", F.explode("price_types")).select(*LEVEL, F.inline(ends))
             .where((F.col("batch") > BEFORE_ALL) & (F.col("batch") < OPEN))
             .groupBy("batch", *LEVEL).agg(F.sum("change").alias("change")).where("change != 0"))
 
