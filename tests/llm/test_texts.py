@@ -295,3 +295,15 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark, scratch):
 ])
 def test_empty_table(docs, scratch, operator):
     assert operator(docs.where("doc_id < 0"), scratch).count() == 0
+
+
+def test_texts_stay_where_they_are_when_leaks_are_dropped(spark, tmp_path):
+    # Made up for the test.
+    item = "how many apples are left if seven of twenty are eaten"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, f"asked: {item}?"), (2, "nothing of the kind"), (None, None)],
+                                 "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {row.doc_id for row in kept.collect()} == {2, None}
