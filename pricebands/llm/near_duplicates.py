@@ -15,8 +15,14 @@ The other is chosen at random, in each bucket anew. A sketch of one bit a regist
 travels with each member and rules out most pairs before any text is moved. Members
 of a bucket that are still apart then are dealt anew by longer bands of new registers.
 Those tell texts apart that share much, but too little, so similar ones meet in small
-buckets. Members that even the last step leaves apart are compared pair by pair. In
-every step, two texts at the threshold share a bucket with a probability of 99 % or more.
+buckets. In every step, two texts at the threshold share a bucket with a probability of
+99 % or more.
+
+Last comes an exact join of all members of first buckets that still hold several
+classes. So no link between texts that share a first bucket is left to chance. Similar
+texts share one of their first few runs in any order common to all, so only
+texts that do are compared. Runs that one class keeps to itself come first in that order,
+then rare ones.
 
 Case is ignored. Texts with the same words are one text with one signature.
 Null and blank texts have no words and are alone in their class, as are
@@ -41,7 +47,7 @@ BANDS, ROWS = 26, 5
 FINER = ((28, 8), (65, 12))
 # Registers in a sketch, and the standard deviations by which similar texts may fall short.
 SKETCH_BITS, SLACK = 128, 3.5
-# Members of a bucket that are compared with each other in one group.
+# Texts with a run in common that others are compared with in one group.
 BLOCK = 500
 DEALT = "bands array<bigint>, sketch array<bigint>"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -151,22 +157,23 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch, similarity: float
         "node", run_hashes(words(F.col("text")), RUN_WORDS).alias("runs"))
     texts = scratch.keep(runs.select("node", "runs", F.size(F.array_distinct("runs")).alias("n_runs")))
 
-    leaders, pairs = _with_leaders(crowded, similarity, scratch)
+    pairs = _with_leaders(crowded, similarity, scratch)
     closest = pairs.groupBy("node").agg(F.max_by("other", F.struct("n_shared", "other"))
                                         .alias("other"))
     classes = components(scratch.keep(_verified(_ordered(closest), texts, similarity)), scratch)
     classes = _further(pairs, classes, texts, similarity, scratch)
+    dealt_anew = crowded
     for finer in FINER:
-        apart = _unmet(crowded, leaders, classes).select("node").distinct()
-        crowded = _crowded(texts.join(apart, "node").select(
+        # Up to three members of a bucket have all met.
+        apart = _apart(dealt_anew.where("n_members > 3"), classes).select("node")
+        dealt_anew = _crowded(texts.join(apart, "node").select(
             "node", dealt(F.col("runs"), *finer).alias("dealt")).select("node", "dealt.*"), scratch)
-        if crowded.isEmpty():
+        if dealt_anew.isEmpty():
             break
-        leaders, pairs = _with_leaders(crowded, similarity, scratch)
+        pairs = _with_leaders(dealt_anew, similarity, scratch)
         classes = _further(pairs, classes, texts, similarity, scratch)
-    else:
-        rest = _all_pairs(_unmet(crowded, leaders, classes), similarity)
-        classes = _further(rest, classes, texts, similarity, scratch)
+    rest = _sharing_runs(_apart(crowded, classes), texts, similarity, scratch)
+    classes = _further(rest, classes, texts, similarity, scratch)
 
     known = scratch.keep(groups.join(classes, "node", "left").select(
         "content", F.col("node").alias("same_text_id"),
@@ -187,9 +194,8 @@ def _crowded(texts: DataFrame, scratch: Scratch) -> DataFrame:
                         .join(shared, "bucket"))
 
 
-def _with_leaders(crowded: DataFrame, similarity: float,
-                  scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The two leaders of each bucket, and the pairs of members and leaders with like sketches.
+def _with_leaders(crowded: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """(node, other, n_shared): members and the two leaders of their buckets with like sketches.
 
     One leader is the member that meets the most texts over all its buckets. The
     other is the least by node ^ bucket, an order of its own for every bucket, or
@@ -199,19 +205,19 @@ def _with_leaders(crowded: DataFrame, similarity: float,
     order = F.col("node").bitwiseXOR(F.col("bucket"))
     met = crowded.groupBy("node").agg(F.sum("n_members").alias("n_met"))
     member = F.struct("node", "sketch")
-    leaders = scratch.keep(
+    leaders = (
         crowded.join(met, "node").groupBy("bucket").agg(
             F.max_by(member, F.struct("n_met", order)).alias("high"),
             F.min_by(member, order).alias("least"), F.max_by(member, order).alias("greatest"))
         .select("bucket", "high", F.when(F.col("least.node") == F.col("high.node"), F.col("greatest"))
                 .otherwise(F.col("least")).alias("low")))
-    pairs = (crowded.join(leaders, "bucket")
-             .select("node", "sketch", F.explode(F.array("low", "high")).alias("leader"))
-             .where(F.col("node") != F.col("leader.node"))
-             .where(_alike(F.col("sketch"), F.col("leader.sketch"), similarity))
-             .groupBy("node", F.col("leader.node").alias("other"))
-             .agg(F.count(F.lit(1)).alias("n_shared")))
-    return leaders, scratch.keep(pairs)
+    return scratch.keep(
+        crowded.join(leaders, "bucket")
+        .select("node", "sketch", F.explode(F.array("low", "high")).alias("leader"))
+        .where(F.col("node") != F.col("leader.node"))
+        .where(_alike(F.col("sketch"), F.col("leader.sketch"), similarity))
+        .groupBy("node", F.col("leader.node").alias("other"))
+        .agg(F.count(F.lit(1)).alias("n_shared")))
 
 
 def _further(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float,
@@ -229,39 +235,54 @@ def _further(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
         .unionAll(joined.join(classes, "node", "left_anti").select("node", "component")))
 
 
-def _unmet(crowded: DataFrame, leaders: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members that do not lead their bucket, where these lie in different classes.
-
-    Up to three members have all met.
-    """
-    unled = (crowded.where("n_members > 3").join(leaders, "bucket")
-             .where((F.col("node") != F.col("low.node")) & (F.col("node") != F.col("high.node"))))
-    placed = unled.join(classes, "node", "left").select(
-        "node", "bucket", "sketch", "n_members", F.coalesce("component", "node").alias("component"))
+def _apart(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, component) of all members of buckets that hold several classes."""
+    placed = crowded.join(classes, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("least"),
                                           F.max("component").alias("greatest"))
              .where("least != greatest").select("bucket"))
-    return placed.join(mixed, "bucket", "left_semi")
+    return placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
 
 
-def _all_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """(node, other): all members of a bucket in different classes with like sketches.
+def _sharing_runs(members: DataFrame, texts: DataFrame, similarity: float,
+                  scratch: Scratch) -> DataFrame:
+    """(node, other): members of different classes, with every pair of similar ones.
 
-    A bucket is cut into blocks of about BLOCK members, and every two blocks meet
-    in a group of their own, so a large bucket is spread over many tasks.
+    All runs have one order. From the first run that two similar texts share, both
+    have at least as many runs left as they must share. Of a run's holders, those in its
+    largest class need not meet each other, and the others meet all holders, who
+    are cut into blocks, so a frequent run is spread over many tasks.
     """
-    blocks = F.ceil(F.col("n_members") / BLOCK)
-    cut = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
-        "each", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-
-    def side(name: str, first: str, second: str) -> DataFrame:
-        return cut.where("block <= each" if name == "node" else "each <= block").select(
-            "bucket", F.col(first).alias("i"), F.col(second).alias("j"), F.col("node").alias(name),
-            F.col("sketch").alias(f"sketch_{name}"), F.col("component").alias(f"component_{name}"))
-
-    return (side("node", "block", "each").join(side("other", "each", "block"), ["bucket", "i", "j"])
-            .where("component_node != component_other and (i < j or node < other)")
-            .where(_alike(F.col("sketch_node"), F.col("sketch_other"), similarity))
+    members = scratch.keep(members)
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n_class"))
+    held = (texts.join(members.join(sizes, "component"), "node")
+            .select("node", "component", "n_class", "n_runs",
+                    F.explode(F.array_distinct("runs")).alias("run")))
+    # Runs of one class only come first. They lead to no pair, but count as passed.
+    common = (held.groupBy("run").agg(
+        F.count(F.lit(1)).alias("n_holders"), F.min("component").alias("least"),
+        F.max("component").alias("greatest"),
+        F.max_by("component", F.struct("n_class", "component")).alias("largest"))
+        .where("least != greatest").select("run", "n_holders", "largest"))
+    ordered = (held.join(common, "run").groupBy("node", "component", "n_runs")
+               .agg(F.sort_array(F.collect_list(F.struct("n_holders", "run", "largest"))).alias("runs")))
+    first = scratch.keep(
+        ordered.select("node", "component", "n_runs", F.size("runs").alias("n_common"),
+                       F.posexplode("runs").alias("place", "held"))
+        .select("node", "component", "n_runs", "held.*", (F.col("n_common") - F.col("place")).alias("n_left"))
+        .where(F.col("n_left") * (1 + similarity) >= similarity * (F.col("n_runs") + F.col("n_left"))))
+    blocks = F.ceil(F.col("n_holders") / BLOCK)
+    others = first.select(
+        "run", F.pmod(F.xxhash64("node"), blocks).alias("block"), F.col("node").alias("other"),
+        F.col("component").alias("component_other"), F.col("n_runs").alias("n_other"),
+        F.col("n_left").alias("left_other"))
+    return (first.where("component != largest")
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+            .join(others, ["run", "block"])
+            .where("component != component_other and (component_other = largest or node < other)")
+            .where(F.least("n_left", "left_other") * (1 + similarity)
+                   >= similarity * (F.col("n_runs") + F.col("n_other")))
             .select("node", "other").distinct())
 
 

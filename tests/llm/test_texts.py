@@ -138,16 +138,30 @@ def test_copies_among_texts_that_share_much_but_too_little(spark, scratch):
     assert len(set(found.values())) == 80
 
 
-def test_members_that_meet_no_leader_are_compared_with_each_other(spark, scratch, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "FINER", ())
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
-    # Texts of different pairs share 78 % of their runs, those of a pair 83 %.
+def pairs_among_like_texts() -> dict[int, str]:
+    """Texts k and 100 + k share 83 % of their runs, those of different pairs 78 %."""
     common = [f"common{k}" for k in range(150)]
     texts = {}
     for k in range(100):
         own = [f"own{k}at{j}" for j in range(20)]
         texts[k] = " ".join(common + own)
         texts[100 + k] = " ".join(common + [f"new{w}" if j in (5, 10, 15) else w for j, w in enumerate(own)])
+    return texts
+
+
+def test_members_that_meet_no_leader_are_compared_with_each_other(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FINER", ())
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    texts = pairs_among_like_texts()
+    df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = by_id(near_duplicates.near_duplicate_classes(df, scratch), "class_id")
+    assert found == {k: (k % 100,) for k in texts}
+
+
+def test_pairs_that_longer_bands_part_are_linked_all_the_same(spark, scratch, monkeypatch):
+    # One band of 128 registers: none of the texts share it.
+    monkeypatch.setattr(near_duplicates, "FINER", ((1, 128),))
+    texts = pairs_among_like_texts()
     df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     found = by_id(near_duplicates.near_duplicate_classes(df, scratch), "class_id")
     assert found == {k: (k % 100,) for k in texts}
