@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebands.llm.pieces import slices
 from pricebands.llm.scratch import Scratch
 
 BLANKS = b" \t\n\x0b\f\r"
@@ -121,6 +122,33 @@ def halves(keys: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
 
 
+def probable_keys(texts: pa.Array, held: dict[int, CuckooFilter] | None, shards: int,
+                  min_chars: int) -> pa.Array:
+    """The keys of each text's lines that the filters may hold; all long keys without filters.
+
+    Texts are read one by one and keys are probed by slices, so a large batch takes little memory.
+    """
+    found = []
+    for part in slices(texts):
+        keys, ends = [], [0]
+        for content in values(part):
+            own = {line_key(line, min_chars) for line in (content or "").encode().split(b"\n")}
+            own.discard(None)
+            keys += own
+            ends.append(len(keys))
+        hit = np.ones(len(keys), bool)
+        if held is not None and keys:
+            pairs = halves(keys)
+            shard = (pairs[:, 0] & np.uint64(255)) % np.uint64(shards)
+            for number in np.unique(shard):
+                mine = shard == number
+                hit[mine] = held[number].contains(pairs[mine]) if number in held else False
+        starts = np.concatenate([[0], np.cumsum(hit)])[ends]
+        found.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(
+            [keys[at] for at in np.flatnonzero(hit)], pa.binary())))
+    return pa.concat_arrays(found)
+
+
 class LineIndex:
     """References from lines to documents, with filters of the active keys."""
 
@@ -199,26 +227,12 @@ class LineIndex:
                 if size <= BROADCAST_BYTES else None)
         filters, shards, min_chars = self.spark.sparkContext.broadcast(sent), self.shards, self.min_chars
 
-        @F.pandas_udf("array<binary>")
-        def probable(texts: pd.Series) -> pd.Series:
+        @F.arrow_udf("array<binary>")
+        def probable(texts: pa.Array) -> pa.Array:
             """The keys of a text's lines that the filters may hold."""
             held = filters.value and {shard: CuckooFilter(np.frombuffer(
                 slots, np.uint16).reshape(-1, SLOTS)) for shard, slots in filters.value.items()}
-            keys, ends = [], []
-            for content in texts:
-                own = {line_key(line, min_chars) for line in (content or "").encode().split(b"\n")}
-                own.discard(None)
-                keys += own
-                ends.append(len(keys))
-            hit = np.ones(len(keys), bool)
-            if held is not None and keys:
-                pairs = halves(keys)
-                shard = (pairs[:, 0] & np.uint64(255)) % np.uint64(shards)
-                for number in np.unique(shard):
-                    mine = shard == number
-                    hit[mine] = held[number].contains(pairs[mine]) if number in held else False
-            return pd.Series([[key for key, yes in zip(keys[a:b], hit[a:b]) if yes]
-                              for a, b in zip([0, *ends], ends)], dtype=object)
+            return probable_keys(texts, held, shards, min_chars)
 
         probed = docs.withColumn("_keys", probable(F.col(text)))
         held = (probed.select(F.col(doc_id).alias("_drop_id"), F.explode("_keys").alias("key"))
@@ -238,17 +252,23 @@ class LineIndex:
 
         def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts, n_lines, n_dropped = [], [], []
-                for content, drop in zip(values(batch.column(text)), values(batch.column("_drops"))):
-                    lines, gone = (content or "").split("\n"), set(drop or ())
-                    kept = [line for line in lines
-                            if not gone or line_key(line.encode(), min_chars) not in gone]
-                    n_lines.append(len(lines))
-                    n_dropped.append(len(lines) - len(kept))
-                    texts.append(content if len(kept) == len(lines) else "\n".join(kept))
-                columns = {name: batch.column(name) for name in batch.schema.names if name != "_drops"}
-                columns |= {text: pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
-                            "n_dropped": pa.array(n_dropped, pa.int64())}
-                yield pa.RecordBatch.from_pydict({f.name: columns[f.name] for f in schema.fields})
+                done = 0
+                for part in slices(batch.column(text)):
+                    yield rewritten_slice(batch.slice(done, len(part)))
+                    done += len(part)
+
+        def rewritten_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
+            texts, n_lines, n_dropped = [], [], []
+            for content, drop in zip(values(batch.column(text)), values(batch.column("_drops"))):
+                lines, gone = (content or "").split("\n"), set(drop or ())
+                kept = [line for line in lines
+                        if not gone or line_key(line.encode(), min_chars) not in gone]
+                n_lines.append(len(lines))
+                n_dropped.append(len(lines) - len(kept))
+                texts.append(content if len(kept) == len(lines) else "\n".join(kept))
+            columns = {name: batch.column(name) for name in batch.schema.names if name != "_drops"}
+            columns |= {text: pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
+                        "n_dropped": pa.array(n_dropped, pa.int64())}
+            return pa.RecordBatch.from_pydict({f.name: columns[f.name] for f in schema.fields})
 
         return hit.mapInArrow(rewritten, schema).unionByName(missed)

@@ -113,11 +113,14 @@ class Lexicon:
 
     def ids(self, pieces: pa.Array,
             encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces in one array, and where each piece's begin.
+        """The ids of distinct pieces in one array, and where each piece's begin.
 
         encode gives the packed ids of pieces that the lexicon lacks.
         """
-        at = pc.index_in(pieces, self.pieces).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        # The smaller side is hashed, which is done anew in each call.
+        found = pc.index_in(self.pieces, pieces)
+        at = np.full(len(pieces), -1, np.int64)
+        at[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
         new = np.flatnonzero(at < 0)
         flat, offsets = unpacked(encode(pieces.take(pa.array(new)).to_pylist()))
         at[new] = len(self.pieces) + np.arange(len(new))

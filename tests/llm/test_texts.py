@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -96,6 +98,18 @@ def test_line_dedup_and_its_undoing(docs, scratch):
     assert by_id(index.deduplicate(docs), "n_lines", "n_dropped", "text") == found
 
 
+def test_probing_lines_holds_few_texts_at_once():
+    line = "made up for this test, с буквами из двух байтов "
+    texts = pa.array([f"{line}{k}\n" * 50 for k in range(5000)] + [None, "", "short"])
+    tracemalloc.start()
+    keys = line_dedup.probable_keys(texts, None, 64, 40)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keys.value_lengths().to_pylist() == [1] * 5000 + [0] * 3
+    assert keys[7].as_py() == [line_dedup.line_key(f"{line}7".encode(), 40)]
+    assert peak < 4 << 20  # all texts take over 20 MB
+
+
 def test_cuckoo_filter_holds_what_was_inserted_and_not_deleted():
     keys = np.random.default_rng(1).integers(0, 1 << 63, (3000, 2)).astype(np.uint64)
     held = line_dedup.CuckooFilter.sized(2000)
