@@ -16,6 +16,7 @@ Null texts are empty and hold only the end id. Extra columns are not stored.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from pricebands.llm.pieces import Lexicon, distinct_pieces, gather, packed, shar
 
 SEGMENT_TOKENS = 1 << 22
 BLOCK_BYTES = 64
-# Words per call of the tokenizer, whose results take a kilobyte each.
-AT_ONCE = 10_000
+# Pieces per call of the tokenizer, whose results take a kilobyte each.
+AT_ONCE = 1_000
 SEGMENT = """part int, segment int, part_start bigint, doc_ids array<bigint>, doc_ends array<bigint>,
     n_tokens bigint, planes array<binary>, ranks array<binary>"""
 
@@ -54,7 +55,7 @@ class WaveletMatrix:
             blocks[1 + -(-len(plane) // BLOCK_BYTES):] = ones.sum()
             planes.append(plane)
             ranks.append(blocks)
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes, ranks)
 
     def _ones(self, level: int, at: int) -> int:
@@ -118,8 +119,8 @@ class WaveletMatrix:
             ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
             zeros = self.size - int(np.count_nonzero(ones))
             before = np.empty_like(found)
-            before[~ones] = found[:zeros]
-            before[ones] = found[zeros:] | np.uint32(1 << level)
+            before[np.flatnonzero(~ones)] = found[:zeros]
+            before[np.flatnonzero(ones)] = found[zeros:] | np.uint32(1 << level)
             found = before
         return found
 
@@ -133,17 +134,41 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end_id = end_id
+        # Some vocabularies mark the ids that end a word.
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def packed_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of each piece; special tokens are ordinary text."""
+        # Spark keeps every core busy. The tokenizer's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer.encode_special_tokens = True  # not kept when the encoder is sent
         found = []
         for start in range(0, len(pieces), AT_ONCE):
-            some = self.tokenizer.encode_batch_fast(
-                [piece.decode() for piece in pieces[start:start + AT_ONCE]], add_special_tokens=False)
-            found += [packed(one.ids) for one in some]
+            texts = [piece.decode() for piece in pieces[start:start + AT_ONCE]]
+            words = [at for at, text in enumerate(texts) if text.strip().isalpha()]
+            joined = self._joined_words([texts[at] for at in words])
+            ids = dict(zip(words, joined)) if joined else {}
+            others = [at for at in range(len(texts)) if at not in ids]
+            ids.update(zip(others, (packed(one.ids) for one in self.tokenizer.encode_batch_fast(
+                [texts[at] for at in others], add_special_tokens=False))))
+            found += [ids[at] for at in range(len(texts))]
         return found
 
+    def _joined_words(self, words: list[str]) -> list[bytes] | None:
+        """The packed ids of each word, encoded as one text, which takes half the time.
+
+        None if the tokenizer finds another number of words, as it may cut some of them.
+        """
+        one = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0]
+        ids = packed(one.ids)
+        ends = 4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, np.int32)]) + 4
+        if len(ends) != len(words):
+            return None
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
     def encode(self, texts: pa.Array, lexicon: Lexicon) -> Iterator[np.ndarray]:
         """The ids of each text with the end id."""
         for part in slices(texts):

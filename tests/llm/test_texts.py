@@ -270,6 +270,26 @@ def test_token_files_round_trip(spark, docs, scratch):
         start += len(ids)
 
 
+def test_plain_words_share_a_result_of_the_tokenizer():
+    encoder = token_files.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"), 2)
+    known, results = encoder.tokenizer, []
+    known.encode_special_tokens = True
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            found = known.encode_batch_fast(texts, **options)
+            results.extend(found)
+            return found
+
+    encoder.tokenizer = Counted()
+    words = [" word" + "".join(chr(97 + int(digit)) for digit in str(k)) for k in range(3000)]
+    words += [" Été", "ﬁn", " it's", " a&b", "12", "", " x\ny", "ǅ", "e\u0301", "<|endoftext|>"]
+    found = encoder.packed_ids([word.encode() for word in words])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [
+        known.encode(word, add_special_tokens=False).ids for word in words]
+    assert len(results) < 20
+
+
 def test_wavelet_matrix_answers_in_place():
     ids = np.random.default_rng(4).integers(0, 50, 9000).astype(np.uint16)
     matrix = token_files.WaveletMatrix.build(ids, 6)
